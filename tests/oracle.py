@@ -25,12 +25,12 @@ def _norm(v):
         return bytes(v)
     if isinstance(v, float):
         if math.isnan(v):
-            return "NaN"
-        return round(v, 9)
+            return None
+        return float(f"{v:.9g}")
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        return _norm(v.tolist())
     if v is None or (not isinstance(v, (list, tuple, str)) and pd.isna(v)):
         return None
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
