@@ -13,8 +13,8 @@ the rows:
 
 Only the d x d covariance (32 MiB for d = 2048) reaches the driver, whatever the number of
 rows; ``numpy.linalg.eigh`` then gives every eigenvalue, so explained-variance ratios are
-exact too.  Scores are computed per Arrow batch with the axes shipped in the UDF; they are
-d x k doubles (800 KiB for 2048 x 50).
+exact too.  Scores are computed per Arrow batch in an Arrow UDF with the axes shipped in the
+UDF; they are d x k doubles (800 KiB for 2048 x 50).
 
 Axis signs follow one rule: the loading with the largest magnitude is positive, the lowest
 index winning ties.  Loadings and scores are flipped together.
@@ -330,18 +330,20 @@ def project(
     """
     axes = np.ascontiguousarray(fit.components)
     shift = fit.mean if center else None
-    dim = axes.shape[0]
+    dim, k = axes.shape
 
-    @F.pandas_udf(ArrayType(DoubleType()))
-    def scores(vectors: pd.Series) -> pd.Series:
+    def scores(vectors: pa.Array) -> pa.Array:
         if len(vectors) == 0:
-            return pd.Series([], dtype=object)
-        x = np.vstack(vectors.to_numpy()).astype(np.float64, copy=False).reshape(-1, dim)
+            return pa.array([], pa.list_(pa.float64()))
+        x = _flat_matrix(vectors, dim)
         if shift is not None:
             x = x - shift
-        return pd.Series(list(x @ axes))
+        y = (x @ axes).reshape(-1)
+        offsets = pa.array(np.arange(len(vectors) + 1, dtype=np.int32) * k, pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.array(y, pa.float64()))
 
-    out = scores(F.col(input_col))
+    udf = F.arrow_udf(scores, ArrayType(DoubleType()))
+    out = udf(F.col(input_col))
     if as_vector:
         out = array_to_vector(out)
     return rows.withColumn(output_col, out)
