@@ -81,16 +81,14 @@ class PcaFit:
             return self.eigenvalues / self.total_variance
 
     def components_table(self, spark: SparkSession) -> DataFrame:
-        """``component int, dim int, loading double``, components numbered from 1."""
-        d, k = self.components.shape
-        pdf = pd.DataFrame(
-            {
-                "component": np.repeat(np.arange(1, k + 1, dtype=np.int32), d),
-                "dim": np.tile(np.arange(d, dtype=np.int32), k),
-                "loading": self.components.T.reshape(-1),
-            }
-        )
-        return spark.createDataFrame(pdf, "component int, dim int, loading double")
+        """``component int, dim int, loading double``, components numbered from 1.
+
+        One row per axis crosses from the driver (k arrays of d values); the JVM spreads
+        them into k x d rows."""
+        axes = [(j + 1, self.components[:, j].tolist()) for j in range(self.k)]
+        return spark.createDataFrame(axes, "component int, loadings array<double>").select(
+            "component", F.posexplode("loadings").alias("dim", "loading")
+        ).select("component", F.col("dim").cast("int"), "loading")
 
     def variance_table(self, spark: SparkSession, k: int | None = None) -> DataFrame:
         """``component int, eigenvalue double, ratio double, cumulative double``."""
@@ -239,20 +237,25 @@ def _check(n: int, k: int, dim: int) -> None:
         raise PcaInputError(f"k = {k} must be between 1 and the dimension {dim}")
 
 
-def _persisted(rows: DataFrame, input_col: str) -> DataFrame:
-    return rows.select(input_col).persist(StorageLevel.MEMORY_AND_DISK)
+def _persisted(rows: DataFrame, input_col: str) -> tuple[DataFrame, bool]:
+    """The input column, persisted for the passes of a fit unless the caller already
+    persisted the rows; the flag says whether the fit must unpersist it."""
+    if rows.is_cached:
+        return rows, False
+    return rows.select(input_col).persist(StorageLevel.MEMORY_AND_DISK), True
 
 
 def fit_pca(rows: DataFrame, k: int, input_col: str = "features", dim: int = FEATURE_DIM) -> PcaFit:
     """Exact PCA of ``rows[input_col]`` (equal-length float vectors without NULLs)."""
-    data = _persisted(rows, input_col)
+    data, owned = _persisted(rows, input_col)
     try:
         n, mean = mean_and_count(data, input_col)
         dim = mean.shape[0] if n else dim
         _check(n, k, dim)
         cov = centred_products(data, input_col, mean, n_rows=n) / (n - 1)
     finally:
-        data.unpersist()
+        if owned:
+            data.unpersist()
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1]
     values = np.clip(values[order], 0.0, None)
@@ -277,7 +280,7 @@ def fit_randomized(
     Rayleigh-Ritz step rotates the subspace onto its best k axes.  ``eigenvalues`` holds
     the l Ritz values; the total variance is exact (the trace, from the same sweep).
     """
-    data = _persisted(rows, input_col)
+    data, owned = _persisted(rows, input_col)
     try:
         n, mean = mean_and_count(data, input_col)
         dim = mean.shape[0] if n else dim
@@ -290,7 +293,8 @@ def fit_randomized(
         cq = centred_products(data, input_col, mean, q, n_rows=n) / (n - 1)
         total = _trace(data, input_col, mean) / (n - 1)
     finally:
-        data.unpersist()
+        if owned:
+            data.unpersist()
     small = q.T @ cq
     values, vectors = np.linalg.eigh((small + small.T) / 2)
     order = np.argsort(values)[::-1]
