@@ -119,8 +119,8 @@ def fit_rows(features: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
 def to_vectors(rows: DataFrame, input_col: str = "features", output_col: str = "features_vector") -> DataFrame:
     """Replace an ``array<float>`` column by a dense ``vector`` of doubles; the conversion
     runs in the JVM."""
-    return rows.withColumn(output_col, array_to_vector(F.col(input_col))).drop(input_col) \
-        if input_col != output_col else rows.withColumn(output_col, array_to_vector(F.col(input_col)))
+    out = rows.withColumn(output_col, array_to_vector(F.col(input_col)))
+    return out.drop(input_col) if input_col != output_col else out
 
 
 def vector_widths(features: DataFrame) -> DataFrame:
