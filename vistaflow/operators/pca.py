@@ -6,6 +6,8 @@ the rows:
 1. **Mean and count** with MLlib's ``Summarizer``: a JVM aggregate combined map-side.
 2. **Centred scatter matrix** ``sum((x - m)(x - m)^T)``: each task accumulates its own d x d
    matrix with NumPy (BLAS) over Arrow batches, then emits it in row blocks of about 1 MiB.
+   With input splits of 128 MiB (about 16,000 vectors of 2048 floats) a partial is about a
+   quarter of the bytes it summarises.
    The blocks are summed by a two-level grouped reduction (about sqrt(P) groups per block,
    then one), so the reduction is spread over many reducers and no group holds more than
    about sqrt(P) blocks.  Centring on the exact mean before summing avoids the loss of
@@ -44,9 +46,9 @@ from ..errors import PcaInputError
 # Values of a partial matrix sent per shuffle record (131072 doubles = 1 MiB).
 BLOCK_VALUES = 131072
 
-# A task's partial product is emitted only after it has summed this many rows per column
-# of the partial, so partials stay small next to the rows they summarise.
-ROWS_PER_PARTIAL = 16
+# Rows a task sums before it emits its partial: below this, the fixed cost of a partial
+# (d x w doubles) outweighs the arithmetic saved by splitting the rows further.
+MIN_ROWS_PER_TASK = 1024
 
 # Up to this many partials are summed in one grouped step; more go through a two-level tree.
 DIRECT_FAN_IN = 32
@@ -193,9 +195,10 @@ def centred_products(
 
     Each task multiplies its Arrow batches with NumPy and keeps one d x w partial; the
     partials are cut into blocks of about 1 MiB and summed by :func:`_sum_blocks`.  When
-    ``n_rows`` is known, partitions are merged (without a shuffle) until each task covers at
-    least :data:`ROWS_PER_PARTIAL` times w rows, so the partials shuffled are at most about
-    1/16 of the input bytes.
+    ``n_rows`` is known, the rows are split into one task per :data:`MIN_ROWS_PER_TASK`
+    rows, at most one per core or existing partition: small inputs that a previous shuffle
+    collapsed into one partition are spread again (cheap at that size), and inputs with
+    many partitions keep them, each partition emitting one partial.
     """
     dim = mean.shape[0]
     width = dim if right is None else right.shape[1]
@@ -214,9 +217,13 @@ def centred_products(
     source = rows.select(input_col)
     parts = source.rdd.getNumPartitions()
     if n_rows is not None:
-        wanted = max(1, math.ceil(n_rows / (ROWS_PER_PARTIAL * width)))
+        cores = source.sparkSession.sparkContext.defaultParallelism
+        wanted = max(1, math.ceil(n_rows / MIN_ROWS_PER_TASK))
         if wanted < parts:
             source, parts = source.coalesce(wanted), wanted
+        elif parts < min(wanted, cores):
+            parts = min(wanted, cores)
+            source = source.repartition(parts)
     blocks = source.mapInArrow(partials, "block int, values array<double>")
     return _sum_blocks(blocks, dim, width, parts)
 
