@@ -182,7 +182,7 @@ def dataset_report(spark: SparkSession, tables_dir: str, root: str = R, k: int =
     return report
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _NAME = "regexp_extract(path, '[^/]*$')"
 _PARENT = "string_split(path, '/')[-2]"
