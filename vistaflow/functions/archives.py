@@ -44,6 +44,8 @@ def members(content: bytes, with_content: bool = True) -> Iterator[Member]:
 
     An archive that cannot be opened yields one ``unreadable_archive`` record; a member
     whose name escapes the archive yields an ``escaping_member`` record and is never read.
+    Every other member is decompressed (checking its CRC) whether or not its bytes are
+    returned, so a listing without bytes keeps the same members as one with them.
     """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
@@ -59,11 +61,9 @@ def members(content: bytes, with_content: bool = True) -> Iterator[Member]:
                 continue
             if skipped(info):
                 continue
-            data = None
-            if with_content:
-                try:
-                    data = archive.read(info)
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError, zlib.error, NotImplementedError) as exc:
-                    yield Member(name, UNREADABLE_MEMBER, info.file_size, detail=str(exc))
-                    continue
-            yield Member(name, OK, info.file_size, data)
+            try:
+                data = archive.read(info)
+            except (zipfile.BadZipFile, OSError, ValueError, EOFError, zlib.error, NotImplementedError) as exc:
+                yield Member(name, UNREADABLE_MEMBER, info.file_size, detail=str(exc))
+                continue
+            yield Member(name, OK, info.file_size, data if with_content else None)
