@@ -8,6 +8,7 @@ session's shared checkpoint folder (``spark.checkpoint.dir``), which every execu
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,21 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
-    folder = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+
+    A single-machine session (``local[...]`` master) without the setting gets a fresh
+    folder on that machine, which all of its executor threads share; a cluster session
+    without it is an error.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and sc.master.startswith("local"):
+            folder = tempfile.mkdtemp(prefix="vistaflow-")
         if folder:
-            spark.sparkContext.setCheckpointDir(folder)
+            sc.setCheckpointDir(folder)
+            folder = sc.getCheckpointDir() or folder
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder that all executors share"
