@@ -16,6 +16,10 @@ The plan is two map-side-combined aggregations and one join:
 2. ``groupBy(image_path)`` over the distinct valid rows counts how many different valid
    rows each path has; only the path crosses this shuffle, never the vectors.
 3. A join on ``image_path`` marks paths with more than one as conflicts.
+
+The two branches each scan and pre-aggregate the table.  A window over ``image_path``
+would scan it once, but a window's partition cannot be split if one path held most of the
+distinct rows, while adaptive execution can split a skewed join partition.
 """
 
 from __future__ import annotations
