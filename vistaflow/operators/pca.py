@@ -1,17 +1,17 @@
 """Distributed principal component analysis of feature vectors.
 
-The fit is exact PCA on the sample covariance (divisor n - 1), computed in two passes over
-the rows:
-
-1. **Mean and count** with MLlib's ``Summarizer``: a JVM aggregate combined map-side.
-2. **Centred scatter matrix** ``sum((x - m)(x - m)^T)``: each task accumulates its own d x d
-   matrix with NumPy (BLAS) over Arrow batches, then emits it in row blocks of about 1 MiB.
-   With input splits of 128 MiB (about 16,000 vectors of 2048 floats) a partial is about a
-   quarter of the bytes it summarises.
-   The blocks are summed by a two-level grouped reduction (about sqrt(P) groups per block,
-   then one), so the reduction is spread over many reducers and no group holds more than
-   about sqrt(P) blocks.  Centring on the exact mean before summing avoids the loss of
-   digits of the one-pass ``X^T X - n m m^T`` form.
+The fit is exact PCA on the sample covariance (divisor n - 1), computed in one pass over
+the rows (:func:`centred_moments`):
+
+1. **Per task**: count, mean and centred scatter matrix ``sum((x - m_p)(x - m_p)^T)``,
+   accumulated with NumPy (BLAS) over Arrow batches on rows shifted by the task's first
+   row, then emitted in row blocks of about 1 MiB that carry the task's count and mean.
+2. **Merge**: groups of partials are combined exactly with the pairwise formula of Chan,
+   Golub and LeVeque, so no task needs the global mean in advance, and nothing is ever
+   computed as ``X^T X - n m m^T``, which would lose digits.  The merge is a two-level
+   grouped reduction (about sqrt(P) groups per block, then one), so no group holds more
+   than about sqrt(P) blocks.  With input splits of 128 MiB (about 16,000 vectors of 2048
+   floats) a partial is about a quarter of the bytes it summarises.
 
 Only the d x d covariance (32 MiB for d = 2048) reaches the driver, whatever the number of
 rows; ``numpy.linalg.eigh`` then gives every eigenvalue, so explained-variance ratios are
@@ -22,7 +22,8 @@ Axis signs follow one rule: the loading with the largest magnitude is positive,
 index winning ties.  Loadings and scores are flipped together.
 
 Two cheaper fits are offered for large corpora: :func:`fit_randomized` (subspace iteration,
-O(n d l) per pass instead of O(n d^2)) and fitting on a Bernoulli sample of the rows.
+O(n d l) per pass instead of O(n d^2); it takes the mean from MLlib's ``Summarizer`` first)
+and fitting on a Bernoulli sample of the rows.
 """
 
 from __future__ import annotations
@@ -228,6 +229,114 @@ def centred_products(
     return _sum_blocks(blocks, dim, width, parts)
 
 
+_MOMENT_SCHEMA = "block int, n long, mean array<double>, values array<double>"
+
+
+def _moment_records(n: int, mean: np.ndarray, scatter: np.ndarray, block_rows: int):
+    for start in range(0, scatter.shape[0], block_rows):
+        chunk = scatter[start : start + block_rows]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([start], pa.int32()),
+                pa.array([n], pa.int64()),
+                pa.array([mean], pa.list_(pa.float64())),
+                pa.array([chunk.reshape(-1)], pa.list_(pa.float64())),
+            ],
+            names=["block", "n", "mean", "values"],
+        )
+
+
+def _merge_moments(table: pa.Table) -> pa.Table:
+    """Merge the (count, mean, centred scatter rows) partials of one block exactly:
+    ``M = sum M_p + sum n_p (m_p - m)(m_p - m)^T`` (Chan, Golub and LeVeque 1983)."""
+    counts = table.column("n").to_numpy().astype(np.float64)
+    means = table.column("mean").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)
+    dim = means.shape[1]
+    blocks = table.column("values").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    blocks = blocks.reshape(table.num_rows, -1, dim)
+    start = table.column("block")[0].as_py()
+    total = counts.sum()
+    mean = counts @ means / total
+    shift = means - mean
+    rows = blocks.shape[1]
+    scatter = blocks.sum(axis=0) + (counts[:, None] * shift[:, start : start + rows]).T @ shift
+    return pa.table(
+        {
+            "block": pa.array([start], pa.int32()),
+            "n": pa.array([int(total)], pa.int64()),
+            "mean": pa.array([mean], pa.list_(pa.float64())),
+            "values": pa.array([scatter.reshape(-1)], pa.list_(pa.float64())),
+        }
+    )
+
+
+def centred_moments(rows: DataFrame, input_col: str, n_rows: int | None = None) -> tuple[int, np.ndarray, np.ndarray]:
+    """Count, mean and centred scatter matrix ``sum (x - m)(x - m)^T`` in one pass.
+
+    Each task sums its rows shifted by its own first row (so the sums stay small next to
+    the spread of the data), turns them into its own mean and centred scatter, and emits
+    that in blocks of about 1 MiB, each carrying the task's count and mean.  Groups of
+    partials are merged exactly by :func:`_merge_moments`, in one or two levels as in
+    :func:`_sum_blocks`.
+    """
+    source = rows.select(input_col)
+    parts = source.rdd.getNumPartitions()
+    if n_rows is not None:
+        cores = source.sparkSession.sparkContext.defaultParallelism
+        wanted = max(1, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+        if wanted < parts:
+            source, parts = source.coalesce(wanted), wanted
+        elif parts < min(wanted, cores):
+            parts = min(wanted, cores)
+            source = source.repartition(parts)
+
+    def partials(batches):
+        shift = acc = total = None
+        n = 0
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            col = batch.column(0)
+            if shift is None:
+                dim = len(col[0].values)
+                shift = np.asarray(col[0].values.to_numpy(zero_copy_only=False), dtype=np.float64)
+                acc, total = np.zeros((dim, dim)), np.zeros(dim)
+            y = _flat_matrix(col, shift.shape[0]) - shift
+            n += y.shape[0]
+            total += y.sum(axis=0)
+            acc += y.T @ y
+        if n:
+            delta = total / n
+            scatter = acc - n * np.outer(delta, delta)
+            yield from _moment_records(n, shift + delta, scatter, _block_rows(shift.shape[0]))
+
+    blocks = source.mapInArrow(partials, _MOMENT_SCHEMA)
+    if parts <= 1:
+        merged = blocks
+    elif parts <= DIRECT_FAN_IN:
+        merged = blocks.groupBy("block").applyInArrow(_merge_moments, _MOMENT_SCHEMA)
+    else:
+        fan = int(math.ceil(math.sqrt(parts)))
+        level1 = (
+            blocks.withColumn("grp", F.spark_partition_id() % F.lit(fan))
+            .groupBy("block", "grp")
+            .applyInArrow(lambda t: _merge_moments(t.drop(["grp"])), _MOMENT_SCHEMA)
+        )
+        merged = level1.groupBy("block").applyInArrow(_merge_moments, _MOMENT_SCHEMA)
+    result = merged.toArrow()
+    if result.num_rows == 0:
+        return 0, np.zeros(0), np.zeros((0, 0))
+    mean = np.asarray(result.column("mean")[0].values.to_numpy(zero_copy_only=False), dtype=np.float64)
+    dim = mean.shape[0]
+    n = int(result.column("n")[0].as_py())
+    scatter = np.zeros((dim, dim))
+    values = result.column("values")
+    for i, start in enumerate(result.column("block").to_pylist()):
+        part = values[i].values.to_numpy(zero_copy_only=False).reshape(-1, dim)
+        scatter[start : start + part.shape[0]] = part
+    return n, mean, scatter
+
+
 def _orient(vectors: np.ndarray) -> np.ndarray:
     """Flip each column so that its largest-magnitude entry (lowest index on ties) is
     positive."""
@@ -253,17 +362,13 @@ def _persisted(rows: DataFrame, input_col: str) -> tuple[DataFrame, bool]:
 
 
 def fit_pca(rows: DataFrame, k: int, input_col: str = "features", dim: int = FEATURE_DIM) -> PcaFit:
-    """Exact PCA of ``rows[input_col]`` (equal-length float vectors without NULLs)."""
-    data, owned = _persisted(rows, input_col)
-    try:
-        n, mean = mean_and_count(data, input_col)
-        dim = mean.shape[0] if n else dim
-        _check(n, k, dim)
-        cov = centred_products(data, input_col, mean, n_rows=n) / (n - 1)
-    finally:
-        if owned:
-            data.unpersist()
-    values, vectors = np.linalg.eigh(cov)
+    """Exact PCA of ``rows[input_col]`` (equal-length float vectors without NULLs), from
+    one pass over the rows."""
+    n_rows = rows.count() if rows.is_cached else None
+    n, mean, scatter = centred_moments(rows, input_col, n_rows)
+    dim = mean.shape[0] if n else dim
+    _check(n, k, dim)
+    values, vectors = np.linalg.eigh(scatter / (n - 1))
     order = np.argsort(values)[::-1]
     values = np.clip(values[order], 0.0, None)
     vectors = _orient(vectors[:, order[:k]])
