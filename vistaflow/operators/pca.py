@@ -89,7 +89,7 @@ class PcaFit:
         One row per axis crosses from the driver (k arrays of d values); the JVM spreads
         them into k x d rows."""
         axes = [(j + 1, self.components[:, j].tolist()) for j in range(self.k)]
-        return spark.createDataFrame(axes, "component int, loadings array<double>").select(
+        return spark.createDataFrame(axes, "component int, loadings array<double>", verifySchema=False).select(
             "component", F.posexplode("loadings").alias("dim", "loading")
         ).select("component", F.col("dim").cast("int"), "loading")
 
