@@ -22,6 +22,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ WIDE_SPACE = re.compile(r"\s ")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Encoded strings, and checked pairs of tokens, that a worker remembers; then it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 #: Strings of more characters are encoded anew each time.
 REMEMBERED_LENGTH = 64
@@ -211,7 +212,10 @@ def decode(encoded: DataFrame, ids: str = "ids", content: str = "decoded", rank_
     @F.arrow_udf("binary")
     def decoded(rows: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(shared.value)
-        return pa.array([None if not r.is_valid else vocabulary.decode(r.values.to_pylist()) for r in rows], pa.binary())
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()]).tolist()
+        numbers = rows.flatten().to_numpy(zero_copy_only=False)
+        texts = [vocabulary.decode(numbers[start:end].tolist()) for start, end in zip(ends, ends[1:])]
+        return pa.array(texts, pa.binary(), mask=pc.is_null(rows).to_numpy(zero_copy_only=False))
 
     return encoded.withColumn(content, decoded(F.col(f"`{ids}`")))
 
