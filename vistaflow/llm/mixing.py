@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vistaflow.llm.tables import free_name, stage, word_count
@@ -75,7 +75,10 @@ def queue_cuts(sized: DataFrame, weights: Sequence[float], max_passes: int) -> D
         "mix-targets",
     )
     queued = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
+
+    def same(a: DataFrame, b: DataFrame) -> Column:
+        return a["source"].eqNullSafe(b["source"])
+
     ends = ranges.withColumn("before", F.coalesce(F.sum("words").over(queued), F.lit(0)))
     ends = ends.join(targets, same(ends, targets)).where(
         (F.col("passes") < max_passes) & (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words"))

@@ -144,7 +144,7 @@ def read_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array(spans, schema.field("spans").type), pa.array(near, schema.field("near").type),
                 pa.nulls(len(spans), pa.string()), pa.nulls(len(spans), pa.int64()),
-            ], schema=schema)
+            ], schema=schema)
         yield counted(words)
 
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
