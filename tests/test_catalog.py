@@ -23,6 +23,7 @@ CASES = [
     (jobs.first_n_image_sample, jobs.FIRST_N_IMAGE_SAMPLE_SQL),
     (jobs.build_image_index, jobs.BUILD_IMAGE_INDEX_SQL),
     (jobs.dataset_report, jobs.DATASET_REPORT_SQL),
+    (jobs.duplicate_image_content, jobs.DUPLICATE_IMAGE_CONTENT_SQL),
 ]
 
 

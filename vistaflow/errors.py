@@ -32,3 +32,7 @@ class StageFailed(RuntimeError):
 
 class UnsafeLocation(ValueError):
     """Input and output locations of a job overlap."""
+
+
+class MissingDecoder(RuntimeError):
+    """A worker lacks the library that decodes an image format."""

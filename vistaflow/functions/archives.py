@@ -63,7 +63,7 @@ def members(content: bytes, with_content: bool = True) -> Iterator[Member]:
                 continue
             try:
                 data = archive.read(info)
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError, zlib.error, NotImplementedError) as exc:
+            except (zipfile.BadZipFile, OSError, ValueError, EOFError, zlib.error, RuntimeError) as exc:
                 yield Member(name, UNREADABLE_MEMBER, info.file_size, detail=str(exc))
                 continue
             yield Member(name, OK, info.file_size, data if with_content else None)

@@ -34,11 +34,12 @@ def uri_escape(c: Column | str) -> Column:
 def uri_unescape(c: Column | str) -> Column:
     """Replace every ``%XX`` by its byte and read the bytes as UTF-8.
 
-    ``url_decode`` also turns '+' into a space, so '+' is protected first.  A value with a
-    malformed escape is returned unchanged rather than failing the job.
+    ``url_decode`` also turns '+' into a space and fails on a '%' without two hex digits, so
+    both are protected first and stay as they are.
     """
     c = _col(c)
-    return F.coalesce(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), c)
+    safe = F.regexp_replace(F.replace(c, F.lit("+"), F.lit("%2B")), "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.coalesce(F.try_url_decode(safe), c)
 
 
 def file_name(c: Column | str) -> Column:

@@ -116,8 +116,20 @@ def rejected_rows(validated: DataFrame) -> DataFrame:
 
 
 def fit_rows(features: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
-    """Validate a feature table and keep its fit rows."""
-    return ok_rows(validate_features(features, dim))
+    """The rows that :func:`validate_features` calls 'ok', with one shuffle of the vectors.
+
+    A path has one fit row if its smallest and its largest valid row are the same.  Both are
+    found per task before the shuffle, so a path with very many rows costs two rows a task.
+    """
+    check_feature_schema(features)
+    row = F.struct("label", "features")
+    return (
+        features.filter(row_status(F.col("features"), dim) == "ok")
+        .groupBy("image_path")
+        .agg(F.min(row).alias("first"), F.max(row).alias("last"))
+        .filter(F.col("first") == F.col("last"))
+        .select("image_path", "first.label", "first.features")
+    )
 
 
 def to_vectors(rows: DataFrame, input_col: str = "features", output_col: str = "features_vector") -> DataFrame:

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_CORPUS_ROOT, PREVIEW_ROWS, TOP_CLASSES, TRAINING
+from ..config import DEFAULT_CORPUS_ROOT, IMAGE_EXTENSIONS, PREVIEW_ROWS, TOP_CLASSES, TRAINING
 from ..functions.paths import (
     depth_below,
     has_image_extension,
     is_hidden_name,
     parent_name,
+    segment_after,
     uri_escape,
     uri_unescape,
 )
@@ -277,3 +278,51 @@ UNION ALL
 SELECT 'top', CAST(row_number() OVER (ORDER BY n DESC, label) AS INTEGER), label, n
 FROM c QUALIFY row_number() OVER (ORDER BY n DESC, label) <= 10
 """
+
+
+# ---------------------------------------------------------------- leakage check
+
+DUPLICATE_IMAGE_CONTENT_SQL = """
+with images as (
+    select path as image_path, split_part(path, '/', 5) as split,
+           split_part(path, '/', -2) as label, sha256(content) as content_hash
+    from image_files
+    where path like 's3://img-corpus-7f3a/fruits/%' and length > 0
+      and len(string_split(path, '/')) in (6, 7)
+      and split_part(path, '/', 5) in ('Training', 'Test')
+      and left(split_part(path, '/', -1), 1) not in ('.', '_')
+      and regexp_matches(lower(path), '[.](jpg|jpeg|png)$')
+), groups as (
+    select content_hash, count(*) as n_copies, count(distinct label) > 1 as across_classes,
+           count(distinct split) > 1 as across_splits
+    from images group by content_hash
+)
+select image_path, split, label, content_hash, n_copies, across_classes, across_splits
+from images join groups using (content_hash) where across_classes or across_splits
+"""
+
+
+def duplicate_content(images: DataFrame, root: str = R) -> DataFrame:
+    """Files whose bytes are also in another class or another split.
+
+    Only digests are shuffled.  A group's copies are counted per task first, so one picture
+    stored very many times costs no more than any other.
+    """
+    p = F.col("image_path")
+    rows = images.select(
+        "image_path", segment_after(p, root).alias("split"), "label", F.sha2("content", 256).alias("content_hash")
+    )
+    groups = rows.groupBy("content_hash").agg(
+        F.count(F.lit(1)).alias("n_copies"),
+        (F.min("label") != F.max("label")).alias("across_classes"),
+        (F.min("split") != F.max("split")).alias("across_splits"),
+    )
+    leaks = groups.filter("across_classes or across_splits")
+    return rows.join(leaks, "content_hash").select("image_path", "split", "label", "content_hash", "n_copies", "across_classes", "across_splits")
+
+
+def duplicate_image_content(spark: SparkSession, tables_dir: str, root: str = R) -> DataFrame:
+    """Byte-identical stored images in different classes or in both splits, the leakage to
+    look for before features are extracted."""
+    images = scan_images(table(spark, tables_dir, "image_files"), f"{root}/*/*")
+    return duplicate_content(images.filter(has_image_extension(F.col("image_path"), IMAGE_EXTENSIONS)), root)

@@ -52,7 +52,16 @@ def cells_as_json(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Blanks around a value belong to it.  An empty cell is an empty text; NULL is written as \\N.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+}
 
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
