@@ -66,14 +66,12 @@ class Remembered(dict):
 
 
 class BytePairs:
-    """Encodes and decodes by the ranks of a vocabulary that holds all single bytes."""
+    """Encodes by the ranks of a vocabulary that holds all single bytes."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
         self._pairs: dict[tuple[bytes, bytes], bool] = {}
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._pieces = Remembered(lambda piece: self.encode_piece(piece.encode()))
         self._after_space = Remembered(lambda part: self._encode_part(f" {part}"))
         # The two parts that merge last in each token. Tokens that merging can't produce have
         # none, and appear only as whole pieces.
@@ -153,7 +151,7 @@ class BytePairs:
         return tuple([self.ranks[t] for t in tokens])
 
     def _encode_part(self, text: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self._pieces.__getitem__, self._split(text))))
+        return tuple(chain.from_iterable([self.encode_piece(piece.encode()) for piece in self._split(text)]))
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text.
@@ -166,16 +164,17 @@ class BytePairs:
         first, *others = text.split(" ")
         return [*self._encode_part(first), *chain.from_iterable(map(self._after_space.__getitem__, others))]
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def _vocabulary(content: bytes) -> BytePairs:
     return BytePairs(read_ranks(content))
 
 
+@lru_cache(maxsize=2)
+def _bytes_by_id(content: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(content).items()}
+
+
 def _shared(spark: SparkSession, rank_file: str | None):
     """The rank file's content for all workers; a vocabulary is a few hundred kilobytes."""
     path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
@@ -211,10 +210,10 @@ def decode(encoded: DataFrame, ids: str = "ids", content: str = "decoded", rank_
 
     @F.arrow_udf("binary")
     def decoded(rows: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(shared.value)
+        token = _bytes_by_id(shared.value).__getitem__
         ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()]).tolist()
         numbers = rows.flatten().to_numpy(zero_copy_only=False)
-        texts = [vocabulary.decode(numbers[start:end].tolist()) for start, end in zip(ends, ends[1:])]
+        texts = [b"".join(map(token, numbers[start:end].tolist())) for start, end in zip(ends, ends[1:])]
         return pa.array(texts, pa.binary(), mask=pc.is_null(rows).to_numpy(zero_copy_only=False))
 
     return encoded.withColumn(content, decoded(F.col(f"`{ids}`")))
