@@ -465,6 +465,14 @@ def project(
     return rows.withColumn(output_col, out)
 
 
+def project_on(rows: DataFrame, axes: DataFrame, **options) -> DataFrame:
+    """Uncentred scores on saved axes, a table as :meth:`PcaFit.components_table` gives it."""
+    loadings = F.array_sort(F.collect_list(F.struct("dim", "loading")))
+    saved = axes.groupBy("component").agg(loadings.alias("axis")).orderBy("component").select("axis.loading").collect()
+    components = np.array([row.loading for row in saved]).T
+    return project(rows, PcaFit(0, np.zeros(len(components)), np.empty(0), components), **options)
+
+
 def spread(rows: DataFrame, scores_col: str, k: int, prefix: str = "pca_") -> DataFrame:
     """Replace a score array or vector by numbered columns ``pca_0 .. pca_{k-1}``."""
     from pyspark.ml.functions import vector_to_array
@@ -481,10 +489,3 @@ def components_needed(ratios: np.ndarray, threshold: float, limit: int) -> tuple
     hits = np.nonzero(cumulative >= threshold)[0]
     k = int(hits[0]) + 1 if hits.size else int(limit)
     return k, float(cumulative[k - 1])
-
-
-def captured_variance(rows: DataFrame, axes: np.ndarray, input_col: str = "features") -> float:
-    """Sum over axes of the sample variance of the scores on that axis."""
-    n, mean = mean_and_count(rows, input_col)
-    prod = centred_products(rows, input_col, mean, axes, n_rows=n)
-    return float(np.sum(axes * prod)) / (n - 1)
