@@ -1,5 +1,6 @@
 """Catalog jobs against DuckDB statements of the same results."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -69,8 +70,15 @@ def test_labels_keep_awkward_folders(spark, sf001):
 
 
 def test_sample_plan_orders_paths_only(spark, sf001):
-    plan = jobs.first_n_image_sample(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan
+    def plan(rows):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+    paths = spark.read.parquet(f"{sf001}/image_files.parquet").selectExpr("path AS image_path")
+    ordering = plan(cat.first_by_path(paths, 100))
+    assert "TakeOrderedAndProject" in ordering and "content" not in ordering
+    fetching = plan(jobs.first_n_image_sample(spark, sf001))
+    pushed = re.search(r"PushedFilters: \[(.*)", fetching).group(1)
+    assert "path" in pushed and "Exchange" not in fetching and "Join" not in fetching
 
 
 def test_index_scan_prunes_content(spark, sf001):

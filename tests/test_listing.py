@@ -62,3 +62,17 @@ def test_glob_translation():
     assert not rx.match("s3://b/r/Test/red one/.x.png")
     assert not rx.match("s3://b/r/Test/red one/deep/x.png")
     assert re.compile(glob_to_regex(escape_glob("s3://b/r/b[1]") + "/*")).match("s3://b/r/b[1]/x.png")
+
+
+def test_plain_local_glob_finds_what_the_source_loads(spark, scratch):
+    folder = os.path.join(scratch, "local", "Training", "red one")
+    os.makedirs(folder)
+    for name in ("a.png", "b.jpg"):
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(b"made-up bytes")
+    base = os.path.join(scratch, "local")
+    listing = list_files(spark, base, recursive=True)
+    loaded = {r.path for r in spark.read.format("binaryFile").load(f"{base}/Training/*").select("path").collect()}
+    for glob in (f"{base}/Training/*", f"file://{base}/Training/*"):
+        assert {r.image_path for r in scan_images(listing, glob).collect()} == loaded and len(loaded) == 2
+    assert discover_images(listing, base).count() == 2

@@ -124,7 +124,7 @@ def sample_jpg(listing: DataFrame, n: int, root: str = R) -> DataFrame:
         & ~is_hidden_name(p)
     ).select(p.alias("image_path"))
     chosen = cat.first_by_path(candidates, n)
-    return cat.attach_content(chosen, listing, n).select(
+    return cat.attach_content(chosen, listing).select(
         "image_path", parent_name("image_path").alias("label"), "content"
     )
 

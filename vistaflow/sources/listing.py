@@ -11,6 +11,8 @@ the literal prefix of a glob into the scan as a ``StringStartsWith`` filter.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +62,20 @@ def _under(path: Column, prefix: str) -> Column:
     return path.startswith(prefix) if prefix else F.lit(True)
 
 
+#: Spark lists a local file as ``file:/data/x``; its plain path is ``/data/x``.
+LOCAL_SCHEME = "^file:/*(?=/)"
+
+
+def as_written(path: Column, location: str) -> tuple[Column, str]:
+    """``path`` and ``location`` in one form, whether or not local ones name their scheme."""
+    location = re.sub(LOCAL_SCHEME, "", location)
+    return (F.regexp_replace(path, LOCAL_SCHEME, "") if location.startswith("/") else path), location
+
+
 def glob_matches(path: Column, glob: str) -> Column:
     """Rows the binary-file source returns for ``glob``: files matching it, and files
     directly inside folders matching it (one level, not recursive)."""
+    path, glob = as_written(path, glob)
     regex = glob_to_regex(glob)
     return _under(path, glob_literal_prefix(glob)) & (
         path.rlike(regex) | parent_dir(path).rlike(regex)
@@ -112,7 +125,8 @@ def discover_images(
     left out; without it they count, as a plain directory walk would count them.
     """
     p = F.col("path")
-    cond = p.startswith(root.rstrip("/") + "/") & has_image_extension(p, extensions)
+    plain, root = as_written(p, root)
+    cond = plain.startswith(root.rstrip("/") + "/") & has_image_extension(p, extensions)
     if skip_unreadable:
         cond = cond & readable(p, F.col("length"))
     cols = [p.alias("image_path"), parent_name(p).alias("label")]

@@ -110,15 +110,15 @@ def start_feature_extraction(
     output: str,
     report: str,
     checkpoint: str,
+    model: ModelSpec,
     glob: str = f"{R}/*/*",
-    model: ModelSpec | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Embed every landing image and append ``image_path, label, features`` to
     ``output``; undecodable files go to ``report`` with the reason."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        images = img.spread(scan_images(batch, glob, uri_encoded=True))
+        images = scan_images(batch, glob, uri_encoded=True)
         rows = img.embed(images, model).drop("content").persist()
         rows.filter(F.col("features").isNotNull()).select("image_path", "label", "features").write.mode(
             "overwrite"
