@@ -125,6 +125,20 @@ def test_personal_data_and_the_names_that_reveal_it(spark):
     assert privacy.sanitise(docs.limit(0)).count() == 0
 
 
+def test_revealing_terms_go_from_the_whole_text(spark):
+    pick = random.Random(5)
+
+    def filler(n):
+        return " ".join(pick.choices(["river", "stone", "wind", "light", "paper"], k=n))
+
+    # Made up for the test: a name that always comes with one invented address, and again far from it.
+    rows = [(i, f"{filler(6)} Zebedee wrote zeb@mail.example {filler(40)} ZEBEDEE left") for i in range(12)] + [(i, filler(9)) for i in range(12, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert "zebedee" not in " ".join(r.text for r in privacy.sanitise(docs).collect()).lower()
+    for row in privacy.find_private(docs).where("doc_id < 12").collect():
+        assert [rows[row.doc_id][1][s.start : s.end] for s in row.revealed if rows[row.doc_id][1][s.start] in "Zz"] == ["Zebedee", "ZEBEDEE"]
+
+
 def test_long_runs_are_read_in_linear_time():
     assert privacy.entities("1" * 300_000 + "." + "a" * 300_000 + "@") == []
 

@@ -5,7 +5,8 @@ the protected entities. A name or a handle next to an address can reveal it as w
 it does is estimated from the corpus: a term discloses an entity by the share of the entity's
 information that seeing the term gives, ``log2(p(entity | term) / p(entity)) / -log2 p(entity)``.
 The share is 1 for a term that never appears without the entity, and 0 for one that appears
-regardless. Terms at or above a threshold are removed where they stand near the entity.
+regardless. Terms at or above a threshold are removed from every text that holds the entity,
+wherever they stand in it.
 
 One pass over the texts finds the entities, the terms around them, and how many documents
 have each word, added up per task first. Only words that were seen near entities are joined
@@ -16,8 +17,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +48,7 @@ DISCLOSURE = 0.9
 #: Different surroundings in which a term must meet an entity. Copies of a passage count once.
 MIN_MEETINGS = 3
 
-#: Characters on each side of an entity in which terms are looked for.
+#: Characters on each side of an entity in which terms that may reveal it are looked for.
 WINDOW = 80
 
 #: A term: a run of letters, marks of names included.
@@ -55,7 +58,7 @@ TERM = re.compile(r"[^\W\d_]+(?:['-][^\W\d_]+)*")
 WORDS_AT_ONCE = 500_000
 
 _SPAN = "array<struct<kind:string,start:int,end:int>>"
-_NEAR = "array<struct<entity:string,term:string,start:int,end:int,around:long>>"
+_NEAR = "array<struct<entity:string,term:string,around:long>>"
 
 # The network address pattern with its starts held to the start of a run of digits, where
 # every match starts; a long number is then read once, not once from each digit.
@@ -102,27 +105,40 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def named(text: str, found: list[tuple[str, int, int]]) -> list[str]:
+    """Each entity's kind and lower-cased wording, by which texts share it."""
+    return [f"{kind}:{text[start:end].lower()}" for kind, start, end in found]
+
+
 def terms_near(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
     """The terms around each entity, outside all entities, with a hash of the surroundings."""
-    near = []
-    for kind, start, end in found:
+    near = {}
+    for entity, (_, start, end) in zip(named(text, found), found):
         low, high = max(0, start - WINDOW), min(len(text), end + WINDOW)
         inside = [(a, b) for _, a, b in found if a < high and b > low]
         words = [m for m in TERM.finditer(text, low, high) if not any(a < m.end() and m.start() < b for a, b in inside)]
         words = [m for m in words if (m.start() > low or not low) and (m.end() < high or high == len(text))]
         around = zlib.crc32(" ".join(m[0] for m in words).encode())
-        entity = f"{kind}:{text[start:end].lower()}"
-        near += [{"entity": entity, "term": m[0].lower(), "start": m.start(), "end": m.end(), "around": around} for m in words]
-    return near
+        near |= dict.fromkeys((entity, m[0].lower(), around) for m in words)
+    return [{"entity": entity, "term": term, "around": around} for entity, term, around in near]
+
+
+def places(text: str, found: list[tuple[str, int, int]], terms: list[str]) -> list[tuple[str, int, int]]:
+    """Everywhere in ``text`` that one of ``terms`` stands outside all entities."""
+    wanted, ordered = set(terms), sorted((start, end) for _, start, end in found)
+    starts, reach = [start for start, _ in ordered], [0, *accumulate((end for _, end in ordered), max)]
+    terms_there = (m for m in TERM.finditer(text) if m[0].lower() in wanted)
+    return [(REVEALING, m.start(), m.end()) for m in terms_there if reach[bisect_left(starts, m.end())] <= m.start()]
 
 
 def read_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """One pass over the texts: rows of documents, and rows of word counts.
 
-    A document's row has its key, a digest of its text, its entities and the terms near them.
+    A document's row has its key, a digest of its text, where its entities stand, which they
+    are, and the terms near them.
     A count's row has a word and the number of one task's documents that hold it.
     """
-    out = f"key {dict(docs.dtypes)[key]}, content string, spans {_SPAN}, near {_NEAR}, word string, docs long"
+    out = f"key {dict(docs.dtypes)[key]}, content string, spans {_SPAN}, held array<string>, near {_NEAR}, word string, docs long"
     schema = to_arrow_schema(DataType.fromDDL(out))
 
     def counted(words: Counter[str]) -> pa.RecordBatch:
@@ -132,17 +148,18 @@ def read_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter[str] = Counter()
         for batch in batches:
-            spans, near = [], []
+            spans, held, near = [], [], []
             for value in batch.column(2):
                 found = entities(value.as_py())
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
+                held.append(sorted(set(named(value.as_py(), found))))
                 near.append(terms_near(value.as_py(), found))
                 words.update(set(TERM.findall(value.as_py().lower())))
                 if len(words) > WORDS_AT_ONCE:
                     yield counted(words)
                     words.clear()
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1), pa.array(spans, schema.field("spans").type), pa.array(near, schema.field("near").type),
+                batch.column(0), batch.column(1), *(pa.array(c, schema.field(n).type) for n, c in (("spans", spans), ("held", held), ("near", near))),
                 pa.nulls(len(spans), pa.string()), pa.nulls(len(spans), pa.int64()),
             ], schema=schema)
         yield counted(words)
@@ -151,25 +168,27 @@ def read_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(f"`{key}`").alias("key"), F.md5(content.cast("binary")), content).mapInArrow(read, out)
 
 
-def revealing_spans(read: DataFrame, disclosure: float = DISCLOSURE, min_meetings: int = MIN_MEETINGS) -> DataFrame:
-    """Where revealing terms stand: ``content`` (the text's digest) and ``revealed`` spans.
+def revealing_terms(read: DataFrame, disclosure: float = DISCLOSURE, min_meetings: int = MIN_MEETINGS) -> DataFrame:
+    """Terms to remove: ``content`` (a text's digest) and the ``terms`` that reveal its entities.
 
     Every count covers all documents. Terms that meet an entity in fewer than
     ``min_meetings`` different surroundings are chance, or copies of one passage.
     """
     rows = read.where("word is null")
     near = rows.select("key", "content", F.inline("near"))
+    held = rows.select("key", "content", F.explode("held").alias("entity"))
     once = near.select("entity", "term", "around", "key", "content").distinct()
     meetings = once.groupBy("entity", "term", "around").agg(F.count("*").alias("docs"))
     meetings = meetings.groupBy("entity", "term").agg(F.count("*").alias("meetings"), F.sum("docs").alias("together"))
     met = stage(meetings.where(F.col("meetings") >= min_meetings), "met-terms")
     words = read.where("word is not null").select(F.col("word").alias("term"), "docs")
     words = words.join(met.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("docs").alias("with_term"))
-    holders = once.select("entity", "key", "content").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    holders = held.distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     told = 1 - F.log2(F.col("together") / F.col("with_term")) / F.log2(F.col("with_entity") / F.lit(rows.count()))
-    revealing = stage(met.join(words, "term").join(holders, "entity").where(told >= disclosure).select("entity", "term"), "revealing-terms")
-    spans = near.join(revealing, ["entity", "term"]).select("content", F.struct(F.lit(REVEALING).alias("kind"), "start", "end").alias("span"))
-    return spans.groupBy("content").agg(F.sort_array(F.collect_set("span")).alias("revealed"))
+    revealing = met.join(words, "term").join(holders, "entity").where(told >= disclosure)
+    revealing = stage(revealing.groupBy("entity").agg(F.collect_set("term").alias("terms")), "revealing-terms")
+    own = held.select("content", "entity").distinct().join(revealing, "entity")
+    return own.groupBy("content").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
 
 
 def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text", **limits) -> DataFrame:
@@ -177,10 +196,20 @@ def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text", **lim
 
     ``spans`` are personal data by kind and place, ``revealed`` the terms that give them away,
     each with kind, start and end in characters, the end exclusive. Null and empty texts have
-    none. Repeated rows stay repeated; keys may be null. ``limits``: see `revealing_spans`.
+    none. Repeated rows stay repeated; keys may be null. ``limits``: see `revealing_terms`.
     """
     read = stage(read_texts(docs, key, text), "private-data")
-    revealed = stage(revealing_spans(read, **limits), "revealed")
+    terms = stage(revealing_terms(read, **limits), "revealed")
+
+    kind_of_spans = to_arrow_schema(DataType.fromDDL(f"spans {_SPAN}")).field("spans").type
+
+    @F.arrow_udf(_SPAN)
+    def placed(texts: pa.Array, terms: pa.Array) -> pa.Array:
+        found = (places(t, entities(t), own) for t, own in zip(texts.to_pylist(), terms.to_pylist()))
+        return pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in spans] for spans in found], kind_of_spans)
+
+    texts = docs.select(F.md5(F.col(f"`{text}`").cast("binary")).alias("content"), F.col(f"`{text}`").alias("text"))
+    revealed = texts.join(terms, "content").select("content", placed("text", "terms").alias("revealed")).dropDuplicates(["content"])
     found = read.where("word is null").join(revealed, "content", "left")
     return found.select(F.col("key").alias(key), "spans", F.coalesce("revealed", F.array().cast(_SPAN)).alias("revealed"))
 
@@ -204,15 +233,15 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", **limits)
     Texts without either stay as they are, as do null texts and all other columns and rows.
     """
     read = stage(read_texts(docs, key, text), "private-data")
-    revealed = stage(revealing_spans(read, **limits), "revealed")
+    revealed = stage(revealing_terms(read, **limits), "revealed")
     mark = free_name([*docs.columns, "content"], "revealed")
-    revealed = revealed.select(F.col("content").alias(f"{mark}_in"), F.col("revealed").alias(mark))
+    revealed = revealed.select(F.col("content").alias(f"{mark}_in"), F.col("terms").alias(mark))
 
     @F.arrow_udf("string")
     def cleaned(texts: pa.Array, terms: pa.Array) -> pa.Array:
-        def clean(content: str | None, near: list[dict] | None) -> str | None:
+        def clean(content: str | None, revealing: list[str] | None) -> str | None:
             spans = entities(content) if content else []
-            return redact(content, spans + [(s["kind"], s["start"], s["end"]) for s in near or ()]) if spans else content
+            return redact(content, spans + (places(content, spans, revealing) if revealing else [])) if spans else content
 
         return pa.array(map(clean, texts.to_pylist(), terms.to_pylist()), pa.string())
 
