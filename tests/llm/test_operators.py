@@ -139,6 +139,14 @@ def test_revealing_terms_go_from_the_whole_text(spark):
         assert [rows[row.doc_id][1][s.start : s.end] for s in row.revealed if rows[row.doc_id][1][s.start] in "Zz"] == ["Zebedee", "ZEBEDEE"]
 
 
+def test_a_text_that_repeats_an_address_counts_once(spark):
+    # Made up for the test: one text repeats an invented address in ever new surroundings.
+    long = " ".join(f"{'x' * 90} harbour note{chr(97 + i // 26)}{chr(97 + i % 26)} zeb@mail.example" for i in range(100))
+    rows = [(0, long)] + [(i, "the harbour is calm") for i in range(1, 100)] + [(i, "wind") for i in range(100, 20_000)]
+    text = privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 0").first().text
+    assert text.count("harbour") == long.count("harbour")
+
+
 def test_long_runs_are_read_in_linear_time():
     assert privacy.entities("1" * 300_000 + "." + "a" * 300_000 + "@") == []
 

@@ -177,10 +177,9 @@ def revealing_terms(read: DataFrame, disclosure: float = DISCLOSURE, min_meeting
     rows = read.where("word is null")
     near = rows.select("key", "content", F.inline("near"))
     held = rows.select("key", "content", F.explode("held").alias("entity"))
-    once = near.select("entity", "term", "around", "key", "content").distinct()
-    meetings = once.groupBy("entity", "term", "around").agg(F.count("*").alias("docs"))
-    meetings = meetings.groupBy("entity", "term").agg(F.count("*").alias("meetings"), F.sum("docs").alias("together"))
-    met = stage(meetings.where(F.col("meetings") >= min_meetings), "met-terms")
+    meetings = near.select("entity", "term", "around").distinct().groupBy("entity", "term").agg(F.count("*").alias("meetings"))
+    together = near.select("entity", "term", "key", "content").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
+    met = stage(meetings.where(F.col("meetings") >= min_meetings).join(together, ["entity", "term"]), "met-terms")
     words = read.where("word is not null").select(F.col("word").alias("term"), "docs")
     words = words.join(met.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("docs").alias("with_term"))
     holders = held.distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
