@@ -227,6 +227,12 @@ def test_language_model_scores(docs):
         assert math.isclose(found[key].base_score, base, rel_tol=1e-9) and found[key].score < 0
 
 
+def test_word_order_counts(spark):
+    rows = [(i, "the river runs past a grey stone") for i in range(50)] + [(50, "the river runs past a grey stone"), (51, "stone grey a past runs river the")]
+    found = {r.doc_id: r for r in pitman_yor.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 50).collect()}
+    assert found[50].score > found[51].score + 3 and math.isclose(found[50].base_score, found[51].base_score)
+
+
 def test_words_share_all_of_the_probability(spark):
     counts = [(f"w{i}".encode(), 1 + 1000 // (i + 1)) for i in range(300)]
     total = sum(n for _, n in counts)

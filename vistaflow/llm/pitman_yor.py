@@ -1,7 +1,9 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-A text is a sequence of words and one end. Words come from a restaurant in which each training
-token is a customer and each table serves one word. The word of a new table is spelled letter
+A text is a sequence of words and one end. Each word has a restaurant for what follows it, in
+which each training token after it is a customer and each table serves one word; the first word
+of a text follows an end. New tables ask the restaurant of all words, where the tables of the
+others are the customers. The word of a new table there is spelled letter
 by letter, and letters come from restaurants of their own: one for each pair of letters before,
 whose new tables ask the restaurant of the single letter before, which asks that of no letter
 at all. So contexts share what they have in common. What the words of the training texts leave
@@ -12,8 +14,9 @@ of each dish are drawn anew, customer by customer. Predictive probabilities are
 the sweeps. Draws come from hashes, so another run gives the same model.
 
 Texts are read once. A task numbers the words of a slice of texts and keeps the texts as
-numbers. Word counts are added up over all slices, and each slice then gets back the
-probabilities of just its own words, so that no task holds the vocabulary of the corpus.
+numbers. Counts of words and of pairs of neighbours are added up over all slices, and each slice
+then gets back what it needs for just its own words and pairs, so that no task holds the
+vocabulary of the corpus. Between slices, the words of a pair go by 64-bit digests.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import count
 
 import numpy as np
@@ -32,9 +36,9 @@ from pyspark.sql import functions as F
 from vistaflow.llm.tables import stage
 from vistaflow.plans.tables import table
 
-#: Strength of the word restaurant, whose discount comes from the counts, and discount and
-#: strength of the letter restaurants.
-WORD_STRENGTH = 10.0
+#: Strengths of the restaurants after a word and of all words, whose discounts come from the
+#: counts, and discount and strength of the letter restaurants.
+CONTEXT_STRENGTH, WORD_STRENGTH = 1.0, 10.0
 LETTER_DISCOUNT, LETTER_STRENGTH = 0.5, 1.0
 
 #: Sweeps whose seating is thrown away, and sweeps that are averaged.
@@ -43,6 +47,9 @@ BURN_IN, SWEEPS = 1, 3
 #: Tokens in a slice of texts; a text is never cut.
 SLICE_TOKENS = 2_000_000
 
+#: Pairs handed on at once.
+PAIRS_AT_ONCE = 1 << 18
+
 #: The byte that stands for the start and the end of a word. No word holds it.
 EDGE = 0x20
 
@@ -142,49 +149,96 @@ def letter_model(keys: np.ndarray, customers: np.ndarray, sweep: int) -> Letters
     return Letters(keys, seen, left, single)
 
 
+def neighbours(row: np.ndarray) -> np.ndarray:
+    """For each token of a text, the one before and itself in one number of at least 2 ** 32."""
+    before = np.concatenate([[0], row[:-1]]).astype(np.int64)
+    return before + 1 << 32 | row
+
+
 def number_words(docs: DataFrame, key: str, text: str, learn: Column) -> DataFrame:
     """Cut the texts into slices and number each slice's words.
 
     A text's row has ``slice``, ``key`` and its ``tokens`` as numbers; a word's row has
-    ``slice``, ``word``, its ``number`` and how many tokens it has in texts to learn from.
+    ``slice``, ``word``, its digest ``id``, its ``number`` and how many tokens it has in texts to
+    learn from. A pair's row has the digests ``before`` and ``id`` and the number of `neighbours`.
+    The end is number 0 in each slice.
     """
     kind = dict(docs.dtypes)[key]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = count(TaskContext.get().partitionId() << 32)
-        numbers, learned, tokens = defaultdict(count().__next__), [], 0
-
-        def vocabulary(at: int) -> pa.RecordBatch:
-            n = len(numbers)
-            counts = np.bincount(np.concatenate([np.empty(0, np.uint32), *learned]), minlength=n)
-            columns = [np.full(n, at), pa.nulls(n, names_of_keys), pa.nulls(n, pa.binary()), pa.array(list(numbers), pa.binary()), np.arange(n), counts]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
-
-        at, names, names_of_keys = next(slices), ["slice", "key", "tokens", "word", "number", "learned"], None
+        numbers, held, tokens = defaultdict(count().__next__), [], 0
+
+        def counted(at: int) -> Iterator[pa.RecordBatch]:
+            """The words of a slice and their pairs."""
+            words = list(numbers)
+            ids = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in words), np.int64)
+            pairs, place = np.unique(np.concatenate([neighbours(row) for row, _ in held]), return_inverse=True)
+            trained = np.repeat([train for _, train in held], [len(row) for row, _ in held])
+            n_pairs = np.bincount(place[trained], minlength=len(pairs))
+            n_words = np.bincount(pairs & 0xFFFFFFFF, n_pairs, len(words)).astype(np.int64)
+            yield counts(at, pa.array(words, pa.binary()), pa.nulls(len(words), pa.int64()), ids, np.arange(len(words)), n_words)
+            for i in range(0, len(pairs), PAIRS_AT_ONCE):
+                some = pairs[i : i + PAIRS_AT_ONCE]
+                yield counts(at, pa.nulls(len(some), pa.binary()), ids[(some >> 32) - 1], ids[some & 0xFFFFFFFF], some, n_pairs[i : i + PAIRS_AT_ONCE])
+
+        def counts(at: int, *columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+            n = len(columns[0])
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in (np.full(n, at), pa.nulls(n, names_of_keys), pa.nulls(n, pa.binary()), *columns)], names)
+
+        at, names, names_of_keys = next(slices), ["slice", "key", "tokens", "word", "before", "id", "number", "learned"], None
         for batch in batches:
             names_of_keys, rows, start = batch.column(0).type, [], 0
             for i, (content, train) in enumerate(zip(batch.column(1), batch.column(2).to_pylist())):
                 words = content.as_py().encode().lower().split()
                 words.append(b"")
+                numbers[b""]
                 row = np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
                 rows.append(row.tobytes())
                 tokens += len(row)
-                if train:
-                    learned.append(row)
+                held.append((row, train))
                 if tokens >= SLICE_TOKENS or i == len(batch) - 1:
                     n = len(rows)
-                    columns = [np.full(n, at), batch.column(0).slice(start, n), pa.array(rows, pa.binary()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())]
+                    columns = [np.full(n, at), batch.column(0).slice(start, n), pa.array(rows, pa.binary()), pa.nulls(n, pa.binary()), *[pa.nulls(n, pa.int64())] * 4]
                     yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
                     rows, start = [], i + 1
                 if tokens >= SLICE_TOKENS:
-                    yield vocabulary(at)
-                    at, tokens, learned = next(slices), 0, []
+                    yield from counted(at)
+                    at, tokens, held = next(slices), 0, []
                     numbers = defaultdict(count().__next__)
         if numbers:
-            yield vocabulary(at)
+            yield from counted(at)
 
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")), learn)
-    return rows.mapInArrow(read, f"slice long, key {kind}, tokens binary, word binary, number long, learned long")
+    return rows.mapInArrow(read, f"slice long, key {kind}, tokens binary, word binary, before long, id long, number long, learned long")
+
+
+def discount_of(counts: DataFrame, guests: str) -> float:
+    """The usual estimate of a discount from how many dishes have one guest and two."""
+    once, twice = counts.agg(*[F.count_if(F.col(guests) == n) for n in (1, 2)]).first()
+    return (once + 1) / (once + 2 * twice + 2)
+
+
+def seat_followers(pairs: DataFrame, words: DataFrame, total: int, discount: float) -> DataFrame:
+    """Seat the restaurants after each word: ``before, id, guests, tables``.
+
+    ``pairs`` has each pair of neighbours once with its ``guests``. A restaurant has at least a
+    table for each dish, which is what the draws take for the tables of the others. Words'
+    chances at new tables are their shares of tokens. ``tables`` are averaged over the sweeps, on
+    which probabilities depend linearly.
+    """
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            guests, share, dishes, seeds = (c.to_numpy() for c in batch.columns[2:])
+            found = sum(seat(guests, share, dishes, discount, CONTEXT_STRENGTH, seeds + sweep * 0x1000003) for sweep in range(SWEEPS))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found / SWEEPS)], ["before", "id", "guests", "tables"])
+
+    dishes = pairs.groupBy("before").agg(F.count("*").alias("dishes"))
+    several = pairs.where("guests > 1").join(words.select("id", (F.col("learned") / total).alias("share")), "id").join(dishes, "before")
+    several = several.select("before", "id", "guests", "share", "dishes", F.xxhash64("before", "id"))
+    drawn = several.mapInArrow(draw, "before long, id long, guests long, tables double")
+    return drawn.union(pairs.where("guests = 1").select("before", "id", "guests", F.lit(1.0)))
 
 
 def word_chances(words: DataFrame, total: int, discount: float) -> DataFrame:
@@ -252,25 +306,47 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
     learned from, as often as they are there; keys may be null.
     """
     read = stage(number_words(docs, key, text, F.coalesce(learn, F.lit(False))), "numbered-texts")
-    words = stage(read.where("word is not null").groupBy("word").agg(F.sum("learned").alias("learned")), "word-counts")
-    times = [F.count_if(F.col("learned") == n) for n in (1, 2)]
-    total, kinds, once, twice = words.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0), *times).first()
-    # The usual estimate of the discount from how many words appear once and twice.
-    chances = stage(word_chances(words, total, (once + 1) / (once + 2 * twice + 2)), "word-chances")
+    words = stage(read.where("word is not null").groupBy("word", "id").agg(F.sum("learned").alias("learned")), "word-counts")
+    total, kinds = words.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0)).first()
+    pairs = read.where("before is not null")
+    followers = stage(pairs.where("learned > 0").groupBy("before", "id").agg(F.sum("learned").alias("guests")), "word-pairs")
+    discount = discount_of(followers, "guests")
+    followers = stage(seat_followers(followers, words, max(total, 1), discount), "seated-pairs")
+
+    # The tables after all words are the guests of the restaurant of all words.
+    guests = followers.groupBy("id").agg(F.round(F.sum("tables")).cast("long").alias("guests"))
+    guests = stage(words.join(guests, "id", "left").select("word", F.coalesce("guests", F.lit(0)).alias("learned")), "word-guests")
+    chances = word_chances(guests, guests.agg(F.coalesce(F.sum("learned"), F.lit(0))).first()[0], discount_of(guests, "learned"))
+    chances = stage(chances.select("word", "chance").join(words, "word"), "word-chances")
     known = chances.where("learned > 0").agg(F.coalesce(F.sum("chance"), F.lit(0.0))).first()[0]
     chances = chances.withColumn("chance", F.when(F.col("learned") > 0, F.col("chance")).otherwise(max(1 - known, 1e-12)))
     base = F.log10((F.col("learned") + 1) / F.lit(float(total + kinds + 1)))
-    chances = chances.select("word", (F.col("learned") > 0).alias("known"), base.alias("base"), F.log10("chance").alias("chance"))
+    rooms = followers.groupBy(F.col("before").alias("id")).agg(F.sum("guests").alias("guests"), F.sum("tables").alias("tables"))
+    size = F.coalesce("guests", F.lit(0)) + CONTEXT_STRENGTH
+    left = CONTEXT_STRENGTH + discount * F.coalesce("tables", F.lit(0.0))
+    chances = chances.join(rooms, "id", "left").select("word", (F.col("learned") > 0).alias("known"), base.alias("base"), "chance", size.alias("size"), left.alias("left"))
     own = read.where("word is not null").select(F.col("slice").alias("part"), "word", "number")
-    own = own.join(chances, "word").select("part", "number", "known", "base", "chance")
+    own = own.join(chances, "word").select("part", "number", "known", "base", "chance", "size", "left")
+    seen = followers.select("before", "id", (F.col("guests") - discount * F.col("tables")).alias("seen"))
+    seen = pairs.select(F.col("slice").alias("part"), "before", "id", "number").join(seen, ["before", "id"])
+    own = own.withColumn("seen", F.lit(None).cast("double")).unionByName(seen.select("part", "number", "seen"), allowMissingColumns=True)
     texts = read.where("tokens is not null").select("slice", "key", "tokens")
 
-    def add(texts: pa.Table, words: pa.Table) -> pa.Table:
-        order = np.argsort(words["number"].to_numpy())
-        known, base, chance = (words[c].to_numpy()[order] for c in ("known", "base", "chance"))
+    def add(texts: pa.Table, own: pa.Table) -> pa.Table:
+        number = own["number"].to_numpy()
+        order = np.argsort(number)
+        words, pairs = np.split(order, [np.count_nonzero(number < 1 << 32)])
+        known, base, chance, size, left = (own[c].take(pa.array(words)).to_numpy() for c in ("known", "base", "chance", "size", "left"))
+        keys, seen = np.append(number[pairs], -1), np.append(own["seen"].take(pa.array(pairs)).to_numpy(), 0.0)
+
+        def after_each_other(row: np.ndarray) -> float:
+            both = neighbours(row)
+            at, before = np.searchsorted(keys[:-1], both), (both >> 32) - 1
+            return float(np.log10((np.where(keys[at] == both, seen[at], 0.0) + left[before] * chance[row]) / size[before]).sum())
+
         rows = [np.frombuffer(t.as_buffer(), np.uint32) for t in texts["tokens"]]
         sums = {"n_tokens": [len(r) for r in rows], "n_known": [int(known[r].sum()) for r in rows]}
-        return pa.table({"key": texts["key"], **sums, "base_score": [float(base[r].sum()) for r in rows], "score": [float(chance[r].sum()) for r in rows]})
+        return pa.table({"key": texts["key"], **sums, "base_score": [float(base[r].sum()) for r in rows], "score": [after_each_other(r) for r in rows]})
 
     kind = dict(docs.dtypes)[key]
     scored = texts.groupBy("slice").cogroup(own.groupBy("part")).applyInArrow(add, f"key {kind}, n_tokens long, n_known long, base_score double, score double")
