@@ -158,6 +158,13 @@ def test_toxic_terms_misspelled_and_quoted():
     assert lexicon.score("you worthless thing") > lexicon.score('the word "worthless" is old') > lexicon.score("a fine day") == 0
 
 
+def test_short_terms_with_one_edit():
+    lexicon = toxicity.Lexicon({"idiot$": 0.99, "clown$": 0.99, "scum$": 0.99}, ordinary=frozenset(["crown"]))
+    for word in ("idoit", "idi0t", "ydiot", "diot", "iidiot", "clwon", "lcown", "scvm"):
+        assert lexicon.match(word)[0] == 1 and lexicon.score(f"you {word}") > 0, word
+    assert not lexicon.match("ido") and lexicon.score("the crown") == 0 < lexicon.score("the clown")
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.1"
     rows = toxicity.toxic_documents(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out and toxic is not null")

@@ -46,7 +46,14 @@ MIN_RATIO = 8.0
 SAME_TERM = 0.9
 
 #: Letters from which a term may have one edit, and two.
-ONE_EDIT, TWO_EDITS = 6, 10
+ONE_EDIT, TWO_EDITS = 4, 10
+
+#: Letters from which the last letter of a start of words may differ. In a shorter one that would
+#: match every word that begins like it.
+FREE_END = 6
+
+#: Clean labelled texts that make a word one of its own, not a misspelled term.
+ORDINARY = 2
 
 #: What a match counts inside quotation marks, and near a word of reporting.
 QUOTED, REPORTED = 0.15, 0.4
@@ -110,13 +117,17 @@ def choose_terms(strong: dict[str, tuple[int, int]]) -> list[str]:
 class Lexicon:
     """A trie of terms that words are matched with under edits."""
 
-    def __init__(self, weights: dict[str, float], misspelled: dict[str, float] | None = None, scale: tuple[float, ...] = (-3.0, 1.5, 0.0)):
+    def __init__(self, weights: dict[str, float], misspelled: dict[str, float] | None = None, scale: tuple[float, ...] = (-3.0, 1.5, 0.0), ordinary: frozenset[str] = frozenset()):
         self.weights = weights
         self.misspelled = misspelled or {}
         self.scale = scale
+        self.ordinary = ordinary  # words that are like a term but none
         self._below: list[dict[str, int]] = [{}]
         self._term: list[str | None] = [None]
         self._edits = [0]  # most edits of any term below the node
+        self._fixed: set[int] = set()  # nodes whose letter must stand
+        self._swaps: dict[tuple[str, int], int] = {}  # nodes where the first of two swapped letters is due
+        self._swapped: set[int] = set()
         for term in weights:
             letters = len(term.removesuffix(END))
             allowed, node = (letters >= ONE_EDIT) + (letters >= TWO_EDITS), 0
@@ -129,6 +140,9 @@ class Lexicon:
                 node = self._below[node][sign]
                 self._edits[node] = max(self._edits[node], allowed)
             self._term[node] = term
+            self._edits[0] = max(self._edits[0], allowed)
+            if not term.endswith(END) and letters < FREE_END:
+                self._fixed.add(node)
         # A state is a set of trie nodes with the edits needed to reach them.
         self._states: dict[tuple[tuple[int, int], ...], int] = {}
         self._nodes: list[tuple[tuple[int, int], ...]] = []
@@ -143,9 +157,9 @@ class Lexicon:
         todo = list(reached)
         while todo:
             node = todo.pop()
-            for sign, child in self._below[node].items() if node else ():
+            for sign, child in self._below[node].items() if node not in self._swapped else ():
                 edits = reached[node] + 1
-                if sign != END and edits <= self._edits[child] and edits < reached.get(child, 9):
+                if sign != END and child not in self._fixed and edits <= self._edits[child] and edits < reached.get(child, 9):
                     reached[child] = edits
                     todo.append(child)
         nodes = tuple(sorted(reached.items()))
@@ -155,11 +169,18 @@ class Lexicon:
             self._starts.append(min(((e, self._term[n]) for n, e in nodes if self._term[n]), default=None))
         return self._states[nodes]
 
-    def _move(self, state: int, letter: str) -> int:
-        """Read a letter: as it stands, in place of another, or as one too many.
+    def _swap(self, sign: str, node: int) -> int:
+        """The node from which ``sign`` alone leads on to ``node``."""
+        if (sign, node) not in self._swaps:
+            self._swaps[sign, node] = len(self._below)
+            self._swapped.add(len(self._below))
+            self._below.append({sign: node})
+            self._term.append(None)
+            self._edits.append(self._edits[node])
+        return self._swaps[sign, node]
 
-        A word's first letter must be the term's.
-        """
+    def _move(self, state: int, letter: str) -> int:
+        """Read a letter: as it stands, in place of another, before the one it follows, or as one too many."""
         reached: dict[int, int] = {}
 
         def reach(node: int, edits: int) -> None:
@@ -170,9 +191,12 @@ class Lexicon:
             for sign, child in self._below[node].items():
                 if sign == letter:
                     reach(child, edits)
-                elif node and sign != END:
-                    reach(child, edits + 1)
-            if node:
+                elif sign != END and node not in self._swapped:
+                    if child not in self._fixed:
+                        reach(child, edits + 1)
+                    if letter in self._below[child]:
+                        reach(self._swap(sign, self._below[child][letter]), edits + 1)
+            if node not in self._swapped:
                 reach(node, edits + 1)
         self._moves[state, letter] = found = self._state(reached)
         return found
@@ -197,7 +221,7 @@ class Lexicon:
         if len(known) >= REMEMBERED:
             known.clear()
         for word in words.difference(known):
-            known[word] = self.match(word)
+            known[word] = None if word in self.ordinary else self.match(word)
         hits = {word: known[word] for word in words if known[word]}
         for place in WORD.finditer(text) if hits else ():
             if place[0] in hits:
@@ -295,17 +319,25 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     strong = strong_terms(counts, toxic, clean, tried)
     exact = {term: share(*strong[term], toxic, clean) for term in choose_terms(strong)}
     plain = Lexicon(exact)
+
+    def alike(value: str) -> set[str]:
+        return {word for word in set(WORD.findall(value.lower())) if (found := plain.match(word)) and found[0]}
+
+    # Words like a term that clean texts have as well, such as "crown" beside "clown".
+    common = count(alike).where(f"term != '' and clean >= {ORDINARY}").collect()
+    ordinary = frozenset(word for word, t, c in common if share(t, c, toxic, clean) < 0.5)
+    plain = Lexicon(exact, ordinary=ordinary)
     # In the same texts, how often a misspelled match is meant; to begin with, twice in three.
     near = count(lambda value: {term for edits, term, _ in plain.matches(value.lower()) if edits}).where("term != ''")
     misspelled = {term: (t + 2) / (t + c * toxic / clean + 3) for term, t, c in near.collect()}
-    lexicon = Lexicon(exact, misspelled)
+    lexicon = Lexicon(exact, misspelled, ordinary=ordinary)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [lexicon.features(value) for value in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.float64()) for i in (0, 1)] + [batch.column(0)], ["a", "b", "toxic"])
 
-    return Lexicon(exact, misspelled, fit_scale(rows.mapInArrow(measure, "a double, b double, toxic int").collect()))
+    return Lexicon(exact, misspelled, fit_scale(rows.mapInArrow(measure, "a double, b double, toxic int").collect()), ordinary)
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text", score: str = "toxicity") -> DataFrame:
