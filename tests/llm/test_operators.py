@@ -100,6 +100,9 @@ def test_licences(spark):
     texts = {
         "Licensed under CC BY-NC 4.0. All rights reserved": ("cc-by,reserved", {"cc-by-nc"}),
         "licensed under the GNU General Public License, version 3": ("gpl", {"gpl-3"}),
+        "Released under the MIT License.": ("", {"mit"}),
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License": ("gpl", {"gpl-2"}),
+        "To the extent possible under law, Ann B. Example has waived all copyright and related or neighboring rights": ("", {"cc0"}),
         "general license public, all rights": ("", set()),
         "İ all rights\nreserved cc": ("reserved", set()),
     }
