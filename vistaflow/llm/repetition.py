@@ -12,13 +12,17 @@ Texts are searched in the tasks that read them. Nothing is shuffled.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vistaflow.llm import minima
+
 #: Shortest run, in words; a run also holds its period at least twice.
 SHORTEST = 12
 
@@ -63,7 +67,7 @@ class CommonPrefixes:
             ranks.append(rank)
             step *= 2
         self._rank = rank
-        self._table = self._minima(self._neighbours(places, ranks))
+        self._common = minima.tabulate(self._neighbours(places, ranks))
 
     def _neighbours(self, places: np.ndarray, ranks: list[np.ndarray]) -> np.ndarray:
         """Common prefix of each sampled suffix with the next one in order."""
@@ -80,15 +84,6 @@ class CommonPrefixes:
             common += same
         return common
 
-    @staticmethod
-    def _minima(values: np.ndarray) -> np.ndarray:
-        """Row k holds the smallest of the 2**k values from each place on."""
-        rows = [values.astype(np.int32)]
-        while 2 << len(rows) - 1 <= len(values):
-            last, half = rows[-1], 1 << len(rows) - 1
-            rows.append(np.concatenate([np.minimum(last[:-half], last[half:]), last[-half:]]))
-        return np.stack(rows)
-
     def lengths(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """How many codes are the same from ``i`` and from ``j`` on, for places with i != j."""
         jump = JUMP[i % SPAN, j % SPAN]
@@ -100,9 +95,7 @@ class CommonPrefixes:
         index = np.zeros(SPAN, np.int64)
         index[COVER] = range(len(COVER))
         ranks = [self._rank[at // SPAN * len(COVER) + index[at % SPAN]] for at in (i, j)]
-        low, high = np.minimum(*ranks), np.maximum(*ranks)
-        level = np.frexp(high - low)[1] - 1
-        found[same] += np.minimum(self._table[level, low], self._table[level, high - (1 << level)])
+        found[same] += minima.smallest(self._common, np.minimum(*ranks), np.maximum(*ranks))
         return found
 
 
@@ -203,8 +196,8 @@ def _kept(words: list[bytes], runs: np.ndarray) -> list[bytes]:
 
 
 def _search(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, bytes]]:
-    numbers: dict[bytes, int] = {}
-    coded = [np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64) for words in texts]
+    number = defaultdict(count().__next__).__getitem__
+    coded = [np.fromiter(map(number, words), np.int64, len(words)) for words in texts]
     for words, runs in zip(texts, find_runs(coded)):
         yield runs, b" ".join(_kept(words, runs))
 
