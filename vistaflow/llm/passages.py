@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vistaflow.llm import minima
@@ -240,10 +240,10 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES)).cast("int")
     blocks = docs.select(F.col("doc_id").cast("long"), "text", block.alias("block"))
 
-    # Dealt out by key once, for the sum and for the join.
-    anchors = blocks.groupBy("block").applyInArrow(_count_anchors, ANCHORS).repartition("key")
-    often = anchors.groupBy("key").agg(F.sum("times").alias("times")).where("times > 1")
-    wanted = anchors.select("key", "block").join(often.hint("merge"), "key").select("key", "block", (F.col("times") > FREQUENT).alias("frequent"))
+    # A key has one row for each block that holds it, however often.
+    times = F.sum("times").over(Window.partitionBy("key"))
+    anchors = blocks.groupBy("block").applyInArrow(_count_anchors, ANCHORS).withColumn("times", times)
+    wanted = anchors.where("times > 1").select("key", "block", (F.col("times") > FREQUENT).alias("frequent"))
 
     def cut(key: tuple[pa.Scalar], docs: pa.Table, wanted: pa.Table) -> pa.Table:
         return pa.concat_tables(_cut(key[0].as_py(), shares, docs, wanted))
