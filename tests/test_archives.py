@@ -1,9 +1,12 @@
 """ZIP expansion and the class counts over loose and archived images."""
 
+import hashlib
 import io
+import os
 import zipfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from vistaflow.operators import archives as arc
@@ -101,3 +104,93 @@ def test_counts_with_archives(spark, sf001):
         f = want.get(label, (0, 0))[0]
         want[label] = (f, n)
     assert got == {k: (a, b, a + b) for k, (a, b) in want.items()}
+
+
+def test_a_backslash_is_part_of_a_name(spark):
+    # Made-up names: only "/" separates folders.
+    packed = _zip([("Training/a/\\z.png", b"1"), ("a\\..\\x.png", b"2"), ("a/..", b"3")])
+    rows = spark.createDataFrame([("z.zip", packed)], "path string, content binary")
+    assert {(r.member_path, r.status) for r in arc.expand_archives(rows).collect()} == {
+        ("Training/a/\\z.png", "ok"), ("a\\..\\x.png", "ok"), ("a/..", "escaping_member"),
+    }
+
+
+def _import(spark, scratch, name, archives):
+    """Import into a folder that holds one file; returns the listing, the report and the folder."""
+    target = f"{scratch}/{name} [1]/corpus"
+    os.makedirs(f"{target}/Training/red one")
+    with open(f"{target}/Training/red one/old.png", "wb") as file:
+        file.write(b"old")
+    rows = spark.createDataFrame([(p, bytearray(c)) for p, c in archives], "path string, content binary")
+    found = jobs.import_archives(rows, f"file:{target}", f"{scratch}/{name}-work")
+    report = spark.read.parquet(f"{scratch}/{name}-work/report").select("archive_path", "member_path", "status")
+    return sorted(map(tuple, found.collect())), sorted(map(tuple, report.collect()), key=str), target
+
+
+def test_import_agrees_on_each_place(spark, scratch):
+    # Made-up batches that aim at the same places with equal and with different bytes.
+    first = _zip([
+        ("batch 1/Training/red one/new.png", b"new"), ("Training/red one/old.png", b"changed"),
+        ("Test/b%20+/x.png", b"one"), ("Test/é/same.png", b"same"), ("loose.png", b"l"), ("Other/a/x.png", b"o"),
+        ("../Test/b/up.png", b"evil"),
+    ])
+    second = _zip([("Test/b%20+/x.png", b"two"), ("deep/er/Test/é/same.png", b"same")])
+    archives = [("1.zip", first), ("2.zip", second), ("cut.zip", first[:50])]
+    found, report, target = _import(spark, scratch, "import", archives)
+    assert found == [
+        ("Test/é/same.png", "é", 4, True),
+        ("Training/red one/new.png", "red one", 3, True),
+        ("Training/red one/old.png", "red one", 3, False),
+    ]
+    assert report == sorted([
+        ("1.zip", "../Test/b/up.png", "escaping_member"), ("1.zip", "loose.png", "no_place"), ("1.zip", "Other/a/x.png", "no_place"),
+        ("1.zip", "Test/b%20+/x.png", "members_differ"), ("2.zip", "Test/b%20+/x.png", "members_differ"),
+        ("1.zip", "Training/red one/old.png", "place_taken"), ("cut.zip", None, "unreadable_archive"),
+    ], key=str)
+    with open(f"{target}/Training/red one/old.png", "rb") as file:
+        assert file.read() == b"old"
+    assert not os.path.exists(f"{target}/Test/b%20+")
+    assert _import(spark, scratch, "import-again", archives[::-1])[:2] == (found, report)
+
+
+def test_import_into_an_empty_folder(spark, scratch):
+    rows = spark.createDataFrame([("a.zip", bytearray(_zip([("Test/a/x.png", b"x")])))], "path string, content binary")
+    assert [tuple(r) for r in jobs.import_archives(rows, f"{scratch}/fresh", f"{scratch}/fresh-work").collect()] == [("Test/a/x.png", "a", 1, True)]
+    assert jobs.import_archives(rows.limit(0), f"{scratch}/none", f"{scratch}/none-work").count() == 0
+
+
+def test_one_archive_on_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(arc, "RANGE_BYTES", 2_000)
+    entries = [(f"Training/c {i % 7}/{i}.png", os.urandom(300) * (i % 3)) for i in range(60)]
+    whole = _zip([*entries, ("Training/c 1/_x.png", b"x"), ("../x.png", b"x"), ("Training/", b"")])
+    broken = bytearray(whole)
+    broken[150] ^= 255  # damages the first member with bytes
+    for name, content in (("whole", whole), ("broken", bytes(broken)), ("cut", whole[:-100])):
+        with open(f"{scratch}/{name}.zip", "wb") as file:
+            file.write(content)
+    expanded = arc.expand_stored_archive(spark, f"{scratch}/whole.zip")
+    assert expanded.select(F.spark_partition_id()).distinct().count() > 3
+    found = jobs.unpack_archive(spark, f"file:{scratch}/whole.zip", f"{scratch}/unpacked", f"{scratch}/unpack-work")
+    usable = {n: b for n, b in entries if b}
+    assert {tuple(r) for r in found.collect()} == {(n, n.split("/")[1], len(b), hashlib.sha256(b).hexdigest()) for n, b in usable.items()}
+    for name, content in usable.items():
+        with open(f"{scratch}/unpacked/{name}", "rb") as file:
+            assert file.read() == content
+    assert [r.status for r in spark.read.parquet(f"{scratch}/unpack-work/report").collect()] == ["escaping_member"]
+    statuses = [r.status for r in arc.expand_stored_archive(spark, f"{scratch}/broken.zip").collect()]
+    assert statuses.count("ok") == len(usable) - 1 and statuses.count("unreadable_member") == 1
+    with pytest.raises(Exception, match="not a zip file"):
+        jobs.unpack_archive(spark, f"{scratch}/cut.zip", f"{scratch}/cut", f"{scratch}/cut-work")
+    with pytest.raises(FileNotFoundError):
+        jobs.unpack_archive(spark, f"{scratch}/missing.zip", f"{scratch}/cut", f"{scratch}/cut-work")
+
+
+def test_archive_with_over_two_gibibytes_of_members(spark, scratch, monkeypatch):
+    monkeypatch.setattr(arc, "RANGE_BYTES", 300_000)
+    size = 64 << 20
+    with zipfile.ZipFile(f"{scratch}/large.zip", "w", zipfile.ZIP_DEFLATED, compresslevel=1) as packed:
+        for i in range(34):
+            packed.writestr(f"Training/a/{i}.png", bytes(size))
+    found = arc.expand_stored_archive(spark, f"{scratch}/large.zip").select(F.length("content").alias("n"), F.spark_partition_id().alias("task"))
+    tasks = found.groupBy("task").agg(F.sum("n").alias("n")).collect()
+    assert sum(r.n for r in tasks) == 34 * size > 2 << 30 and len(tasks) > 1

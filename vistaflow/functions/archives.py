@@ -11,6 +11,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 OK = "ok"
 UNREADABLE_ARCHIVE = "unreadable_archive"
@@ -28,8 +29,11 @@ class Member:
 
 
 def escapes(name: str) -> bool:
-    """True when a member name would land outside the target folder."""
-    return name.startswith("/") or name.startswith("\\") or ".." in name.replace("\\", "/").split("/")
+    """True when a member name would land outside the target folder.
+
+    Only "/" separates folders; a backslash is part of a name.
+    """
+    return name.startswith("/") or ".." in name.split("/")
 
 
 def skipped(info: zipfile.ZipInfo) -> bool:
@@ -39,6 +43,26 @@ def skipped(info: zipfile.ZipInfo) -> bool:
     return any(seg.startswith((".", "_")) for seg in info.filename.split("/") if seg)
 
 
+def unpack(file: BinaryIO, offset: int, packed: int, size: int, method: int, crc: int) -> bytes:
+    """The bytes of the member whose header stands at ``offset`` of an open ZIP file.
+
+    Nothing else of the file is read, whatever its size. Damage is a :class:`zipfile.BadZipFile`.
+    """
+    file.seek(offset)
+    header = file.read(30)
+    if header[:4] != b"PK\x03\x04":
+        raise zipfile.BadZipFile("no member starts here")
+    names = int.from_bytes(header[26:28], "little") + int.from_bytes(header[28:30], "little")
+    data = file.read(names + packed)[names:]
+    if header[6] & 1 or method not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+        raise zipfile.BadZipFile("the member is encrypted or packed in an unknown way")
+    if method == zipfile.ZIP_DEFLATED:
+        data = zlib.decompress(data, -zlib.MAX_WBITS, size)
+    if len(data) != size or zlib.crc32(data) != crc:
+        raise zipfile.BadZipFile("the member's bytes are damaged")
+    return data
+
+
 def members(content: bytes, with_content: bool = True) -> Iterator[Member]:
     """Usable members of one archive, then the problems found in it.
 
