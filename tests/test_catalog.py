@@ -22,6 +22,7 @@ CASES = [
     (jobs.check_corpus_nonempty, jobs.CHECK_CORPUS_NONEMPTY_SQL),
     (jobs.top_classes, jobs.TOP_CLASSES_SQL),
     (jobs.first_n_image_sample, jobs.FIRST_N_IMAGE_SAMPLE_SQL),
+    (jobs.sample_images_per_class, jobs.SAMPLE_IMAGES_PER_CLASS_SQL),
     (jobs.build_image_index, jobs.BUILD_IMAGE_INDEX_SQL),
     (jobs.dataset_report, jobs.DATASET_REPORT_SQL),
     (jobs.duplicate_image_content, jobs.DUPLICATE_IMAGE_CONTENT_SQL),
@@ -86,3 +87,16 @@ def test_index_scan_prunes_content(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "StringStartsWith" in plan
+
+
+def test_sample_per_class_keeps_few_rows_per_task(spark):
+    paths = spark.range(5000).selectExpr("concat('p', id) as image_path", "if(id % 3 = 0, 'hot', concat('c', id % 7)) as label")
+    sample = cat.sample_per_class(paths, 4, 1)
+    drawn = {tuple(r) for r in sample.collect()}
+    assert len(drawn) == 4 * 8 and drawn == {tuple(r) for r in cat.sample_per_class(paths.repartition(13), 4, 1).collect()}
+    # One new file displaces at most one row of its own class.
+    more = cat.sample_per_class(paths.union(spark.createDataFrame([("new", "hot")], paths.schema)), 4, 1)
+    assert {label for _, label in drawn ^ {tuple(r) for r in more.collect()}} <= {"hot"}
+    assert len(drawn - {tuple(r) for r in more.collect()}) <= 1
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("WindowGroupLimit") < plan.index("Exchange") < plan.rindex("WindowGroupLimit")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vistaflow.errors import FeatureSchemaError
 from vistaflow.operators import features as feat
 from vistaflow.plans import features as jobs
+from vistaflow.sources.versions import read_table
 
 from .oracle import assert_same
 
@@ -72,9 +73,9 @@ def test_schema_checked_before_reading(spark):
 
 def test_compact_is_idempotent(spark, sf001, scratch):
     out = f"{scratch}/compact/features"
-    first = jobs.compact(spark.read.parquet(f"{sf001}/image_features.parquet"), out, f"{scratch}/compact/q1", f"{scratch}/compact/s1")
+    first = jobs.compact(spark.read.parquet(f"{sf001}/image_features.parquet"), out, f"{scratch}/compact/q1")
     rows1 = sorted((r.image_path, tuple(r.features)) for r in first.collect())
-    again = jobs.compact(spark.read.parquet(out), out, f"{scratch}/compact/q2", f"{scratch}/compact/s2")
+    again = jobs.compact(read_table(spark, out), out, f"{scratch}/compact/q2")
     rows2 = sorted((r.image_path, tuple(r.features)) for r in again.collect())
     assert rows1 == rows2 and len(rows1) > 0
     quarantined = spark.read.parquet(f"{scratch}/compact/q1")

@@ -1,9 +1,12 @@
 """A later extraction run against the stored features."""
 
 import numpy as np
+import pytest
 
+from vistaflow.errors import PcaInputError
 from vistaflow.operators import pca
 from vistaflow.plans import later_runs
+from vistaflow.sources import versions
 
 SCHEMA = "image_path string, label string, features array<float>"
 
@@ -53,3 +56,58 @@ def test_drift_matches_numpy(spark):
         apart = [np.linalg.norm(earlier[n].astype(float) - v) for n, own, v in new if own == label and n in earlier]
         assert row.n_both == len(apart)
         assert row.change is None if not apart else np.isclose(row.change, np.mean(apart))
+
+
+def _fit(x, k):
+    values, axes = np.linalg.eigh(np.cov(np.array(x, float).T))
+    return values[::-1][:k], axes[:, ::-1][:, :k].T
+
+
+def test_extended_fit_equals_a_full_refit(spark, scratch):
+    old, new = _rows(1, "abcdefghijklmnopqrst"), _rows(2, "rstuvwxyz")
+    folder = f"{scratch}/extended-fit"
+    later_runs.start_fit(_table(spark, old), folder)
+    merged = {n: v for n, _, v in old + new}
+    for _ in range(2):  # the same run again changes nothing
+        later_runs.extend_fit(_table(spark, new), folder)
+        saved = later_runs.saved_axes(spark, folder, 4).orderBy("component").collect()
+        values, axes = _fit(list(merged.values()), 4)
+        assert [r.component for r in saved] == [1, 2, 3, 4] and {r.n_rows for r in saved} == {len(merged)}
+        assert np.allclose([r.eigenvalue for r in saved], values, rtol=1e-9)
+        for row, axis in zip(saved, axes):
+            assert np.allclose(np.abs(np.dot(row.loadings, axis)), 1, atol=1e-9)
+        features = spark.read.parquet(f"{versions.current_version(folder)}/features").collect()
+        assert {r.image_path: tuple(r.features) for r in features} == {n: tuple(map(float, v)) for n, v in merged.items()}
+        assert len(features) == len(merged)
+
+
+def test_fit_with_everything_replaced_and_with_too_few_rows(spark, scratch):
+    old, new = _rows(1, "ab"), _rows(3, "ab")
+    later_runs.start_fit(_table(spark, old), f"{scratch}/replaced-fit")
+    later_runs.extend_fit(_table(spark, new), f"{scratch}/replaced-fit")
+    saved = later_runs.saved_axes(spark, f"{scratch}/replaced-fit").collect()
+    assert len(saved) == 1 and np.isclose(saved[0].eigenvalue, _fit([v for _, _, v in new], 1)[0][0])
+    later_runs.start_fit(_table(spark, old).limit(0), f"{scratch}/empty-fit")
+    later_runs.extend_fit(_table(spark, new[:1]), f"{scratch}/empty-fit")
+    with pytest.raises(PcaInputError):
+        later_runs.saved_axes(spark, f"{scratch}/empty-fit")
+
+
+def test_readers_find_a_whole_table_after_a_stop(spark, scratch, monkeypatch):
+    folder = f"{scratch}/replaced table"
+    spark.range(5).write.parquet(folder)
+    assert versions.read_table(spark, folder).count() == 5
+    versions.replace_table(versions.read_table(spark, folder).where("id > 1"), folder)
+    assert versions.read_table(spark, folder).count() == 3
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(versions, "publish", stop)  # between the two writes
+        versions.replace_table(spark.range(9), folder)
+    assert versions.read_table(spark, folder).count() == 3
+    versions.replace_table(versions.read_table(spark, folder).where("id > 2"), folder)
+    assert versions.read_table(spark, folder).count() == 2
+    # A reader that knows nothing of versions still sees the files of the plain table.
+    assert spark.read.parquet(folder).count() == 5

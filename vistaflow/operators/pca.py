@@ -32,7 +32,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
@@ -97,15 +96,8 @@ class PcaFit:
         """``component int, eigenvalue double, ratio double, cumulative double``."""
         k = self.k if k is None else k
         ratio = self.explained_ratio()[:k]
-        pdf = pd.DataFrame(
-            {
-                "component": np.arange(1, k + 1, dtype=np.int32),
-                "eigenvalue": self.eigenvalues[:k].astype(float),
-                "ratio": ratio,
-                "cumulative": np.cumsum(ratio),
-            }
-        )
-        return spark.createDataFrame(pdf, "component int, eigenvalue double, ratio double, cumulative double")
+        rows = zip(range(1, k + 1), self.eigenvalues[:k].tolist(), ratio.tolist(), np.cumsum(ratio).tolist())
+        return spark.createDataFrame(list(rows), "component int, eigenvalue double, ratio double, cumulative double")
 
 
 def _flat_matrix(column: pa.Array, dim: int) -> np.ndarray:
@@ -189,10 +181,10 @@ def centred_products(
     rows: DataFrame,
     input_col: str,
     mean: np.ndarray,
-    right: np.ndarray | None = None,
+    right: np.ndarray,
     n_rows: int | None = None,
 ) -> np.ndarray:
-    """``sum (x - m)(x - m)^T R`` over all rows, with R the identity when ``right`` is None.
+    """``sum (x - m)(x - m)^T R`` over all rows, with R in ``right``.
 
     Each task multiplies its Arrow batches with NumPy and keeps one d x w partial; the
     partials are cut into blocks of about 1 MiB and summed by :func:`_sum_blocks`.  When
@@ -202,7 +194,7 @@ def centred_products(
     many partitions keep them, each partition emitting one partial.
     """
     dim = mean.shape[0]
-    width = dim if right is None else right.shape[1]
+    width = right.shape[1]
 
     def partials(batches):
         acc = None
@@ -210,7 +202,7 @@ def centred_products(
             if batch.num_rows == 0:
                 continue
             x = _flat_matrix(batch.column(0), dim) - mean
-            part = x.T @ x if right is None else x.T @ (x @ right)
+            part = x.T @ (x @ right)
             acc = part if acc is None else acc + part
         if acc is not None:
             yield from _block_records(acc, _block_rows(width))
@@ -337,6 +329,22 @@ def centred_moments(rows: DataFrame, input_col: str, n_rows: int | None = None)
     return n, mean, scatter
 
 
+def combine_moments(a, b, sign: int = 1) -> tuple[int, np.ndarray, np.ndarray]:
+    """Moments of the rows of ``a`` with those of ``b`` added, or taken away with ``sign`` -1.
+
+    Both are ``(count, mean, centred scatter matrix)``, as :func:`centred_moments` gives them.
+    """
+    if not b[0] or not a[0]:
+        return b if not a[0] else a
+    n = a[0] + sign * b[0]
+    if not n:
+        return 0, np.zeros(0), np.zeros((0, 0))
+    mean = (a[0] * a[1] + sign * b[0] * b[1]) / n
+    # The scatter of a whole about its mean is that of its parts, and of their means.
+    apart = (a[1] - b[1]) * np.sqrt(a[0] * b[0] / n) if sign > 0 else (mean - b[1]) * np.sqrt(n * b[0] / a[0])
+    return n, mean, a[2] + sign * (b[2] + np.outer(apart, apart))
+
+
 def _orient(vectors: np.ndarray) -> np.ndarray:
     """Flip each column so that its largest-magnitude entry (lowest index on ties) is
     positive."""
@@ -368,11 +376,16 @@ def fit_pca(rows: DataFrame, k: int, input_col: str = "features", dim: int = FEA
     n, mean, scatter = centred_moments(rows, input_col, n_rows)
     dim = mean.shape[0] if n else dim
     _check(n, k, dim)
+    return fit_moments(n, mean, scatter, k)
+
+
+def fit_moments(n: int, mean: np.ndarray, scatter: np.ndarray, k: int) -> PcaFit:
+    """The PCA of rows of which only :func:`centred_moments` are known."""
+    _check(n, k, len(mean))
     values, vectors = np.linalg.eigh(scatter / (n - 1))
     order = np.argsort(values)[::-1]
     values = np.clip(values[order], 0.0, None)
-    vectors = _orient(vectors[:, order[:k]])
-    return PcaFit(n, mean, values, vectors)
+    return PcaFit(n, mean, values, _orient(vectors[:, order[:k]]))
 
 
 def fit_randomized(

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +25,14 @@ R = DEFAULT_CORPUS_ROOT
 def expand(archives: DataFrame, report: str | None = None, with_content: bool = True) -> DataFrame:
     """Usable members of every archive; unreadable archives and escaping members are
     written to ``report`` (Parquet) and counted on the driver's log."""
-    expanded = arc.expand_archives(archives, with_content).persist(StorageLevel.MEMORY_AND_DISK)
     if report:
-        issues = arc.problems(expanded)
+        # The archives are read again for the members, as their bytes may exceed any cache.
+        issues = arc.problems(arc.expand_archives(archives, with_content=False))
         write_parquet(issues, report)
         counts = issues.sparkSession.read.parquet(report).groupBy("status").count().collect()
         for r in counts:
             print(f"archive report: {r['count']} {r['status']}")
-    return arc.usable_members(expanded)
+    return arc.usable_members(arc.expand_archives(archives, with_content))
 
 
 def expand_image_archives(spark: SparkSession, tables_dir: str, report: str | None = None) -> DataFrame:

@@ -12,18 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_CORPUS_ROOT, IMAGE_EXTENSIONS, PREVIEW_ROWS, TOP_CLASSES, TRAINING
+from ..config import DEFAULT_CORPUS_ROOT, IMAGE_EXTENSIONS, PREVIEW_ROWS, TEST, TOP_CLASSES, TRAINING
 from ..functions.paths import (
     depth_below,
     has_image_extension,
-    is_hidden_name,
     parent_name,
     segment_after,
     uri_escape,
     uri_unescape,
 )
 from ..operators import catalog as cat
-from ..sources.listing import discover_images, scan_images
+from ..sources.listing import discover_images, readable, scan_images
 from ..sources.sinks import write_parquet
 from .tables import new_output_dir, table
 
@@ -114,16 +113,24 @@ def first_n_image_sample(spark: SparkSession, tables_dir: str, n: int = 100, roo
     return sample_jpg(listing, n, root)
 
 
+def _jpg_paths(listing: DataFrame, root: str) -> DataFrame:
+    """``image_path, label`` of the readable lower-case ``.jpg`` files below ``root``."""
+    p = F.col("path")
+    below = p.startswith(root.rstrip("/") + "/") & p.endswith(".jpg") & readable(p, F.col("length"))
+    return listing.filter(below).select(p.alias("image_path"), parent_name(p).alias("label"))
+
+
+def sample_images_per_class(spark: SparkSession, tables_dir: str, n: int = 10, seed: int = 42, root: str = R) -> DataFrame:
+    """n random ``.jpg`` files of every class with their bytes, for a trial run in which no class
+    is favoured."""
+    listing = _listing(spark, tables_dir)
+    chosen = cat.sample_per_class(_jpg_paths(listing, root), n, seed)
+    return chosen.join(listing.select(F.col("path").alias("image_path"), "content"), "image_path")
+
+
 def sample_jpg(listing: DataFrame, n: int, root: str = R) -> DataFrame:
     """``image_path, label, content`` of the n smallest ``*.jpg`` paths below ``root``."""
-    p = F.col("path")
-    candidates = listing.filter(
-        p.startswith(root.rstrip("/") + "/")
-        & p.endswith(".jpg")
-        & (F.col("length") > 0)
-        & ~is_hidden_name(p)
-    ).select(p.alias("image_path"))
-    chosen = cat.first_by_path(candidates, n)
+    chosen = cat.first_by_path(_jpg_paths(listing, root).select("image_path"), n)
     return cat.attach_content(chosen, listing).select(
         "image_path", parent_name("image_path").alias("label"), "content"
     )
@@ -302,6 +309,15 @@ from images join groups using (content_hash) where across_classes or across_spli
 """
 
 
+SAMPLE_IMAGES_PER_CLASS_SQL = f"""
+SELECT path AS image_path, string_split(path, '/')[-2] AS label, content
+FROM image_files
+WHERE starts_with(path, '{R}/') AND ends_with(path, '.jpg') AND length > 0
+  AND left(string_split(path, '/')[-1], 1) NOT IN ('.', '_')
+QUALIFY row_number() OVER (PARTITION BY label ORDER BY sha256('42:' || path)) <= 10
+"""
+
+
 def duplicate_content(images: DataFrame, root: str = R) -> DataFrame:
     """Files whose bytes are also in another class or another split.
 
@@ -315,7 +331,7 @@ def duplicate_content(images: DataFrame, root: str = R) -> DataFrame:
     groups = rows.groupBy("content_hash").agg(
         F.count(F.lit(1)).alias("n_copies"),
         (F.min("label") != F.max("label")).alias("across_classes"),
-        (F.min("split") != F.max("split")).alias("across_splits"),
+        (F.max(F.col("split") == TRAINING) & F.max(F.col("split") == TEST)).alias("across_splits"),
     )
     leaks = groups.filter("across_classes or across_splits")
     return rows.join(leaks, "content_hash").select("image_path", "split", "label", "content_hash", "n_copies", "across_classes", "across_splits")

@@ -7,18 +7,20 @@ reduced vectors can stand beside the earlier ones.
 from __future__ import annotations
 
 import numpy as np
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import PCA_COMPONENTS
+from ..errors import PcaInputError
 from ..operators import features as feat
 from ..operators import pca
 from ..sources.sinks import write_parquet
+from ..sources.versions import current_version, new_version, publish
 from .features import validate_table
-from .tables import new_output_dir, table
+from .tables import kept, new_output_dir, table
 
 #: An axis whose variance is below this share of the largest one has none but for rounding.
 NO_VARIANCE = 1e-12
@@ -48,15 +50,80 @@ def refresh_reduced_features(spark: SparkSession, tables_dir: str, k: int = PCA_
     """Fit and save the axes of the stored features, then bring their scores up to date with
     the latest extraction run. Unusable rows of that run are set aside with their status."""
     base = new_output_dir(spark, "refreshed_features")
-    earlier = feat.fit_rows(table(spark, tables_dir, "image_features")).persist(StorageLevel.MEMORY_AND_DISK)
+    earlier = kept(feat.fit_rows(table(spark, tables_dir, "image_features")), "fit_rows")
     write_parquet(fit_axes(earlier, k).components_table(spark), f"{base}/axes")
     validated = validate_table(table(spark, tables_dir, "image_features_new"), f"{base}/quarantine")
     write_parquet(refresh(earlier, feat.ok_rows(validated), spark.read.parquet(f"{base}/axes")), f"{base}/reduced")
-    earlier.unpersist()
-    validated.unpersist()
     return spark.read.parquet(f"{base}/reduced")
 
 
+#: A saved fit keeps the axes whose variance is above this share of the largest one.
+LEAST_VARIANCE = 1e-9
+
+
+def _save(version: str, features: DataFrame, moments) -> None:
+    """Write a feature table together with the moments of its vectors, a row for each dimension."""
+    n, mean, scatter = moments
+    write_parquet(features, f"{version}/features")
+    dim = len(mean)
+    rows = pa.ListArray.from_arrays(pa.array(np.arange(dim + 1) * dim, pa.int32()), scatter.ravel())
+    saved = pa.table([np.arange(dim, dtype=np.int32), np.full(dim, n), mean, rows], ["dim", "n", "mean", "scatter"])
+    write_parquet(features.sparkSession.createDataFrame(saved), f"{version}/moments")
+    publish(version)
+
+
+def _saved_moments(spark: SparkSession, version: str) -> tuple[int, np.ndarray, np.ndarray]:
+    saved = spark.read.parquet(f"{version}/moments").orderBy("dim").toArrow()
+    scatter = saved["scatter"].combine_chunks().flatten().to_numpy().reshape(len(saved), -1) if len(saved) else np.zeros((0, 0))
+    return saved["n"][0].as_py() if len(saved) else 0, saved["mean"].to_numpy(), scatter
+
+
+def start_fit(features: DataFrame, folder: str) -> None:
+    """Save validated ``features`` in ``folder`` with a fit that later runs can extend."""
+    _save(new_version(folder), features, pca.centred_moments(features, "features"))
+
+
+def extend_fit(later: DataFrame, folder: str) -> None:
+    """Merge a later run's validated vectors into the saved table and bring its fit up to date.
+
+    A vector replaces the one with the same path. Only replaced and new vectors are read into
+    the fit: the former are taken out of the saved moments, the latter added. Table and fit
+    change together; until then readers find the earlier ones.
+    """
+    spark = later.sparkSession
+    version = current_version(folder)
+    features = spark.read.parquet(f"{version}/features")
+    moments = _saved_moments(spark, version)
+    paths = later.select("image_path")
+    replaced = kept(features.join(paths, "image_path", "left_semi").select("features"), "replaced")
+    moments = pca.combine_moments(moments, pca.centred_moments(replaced, "features"), -1)
+    moments = pca.combine_moments(moments, pca.centred_moments(later, "features"))
+    _save(new_version(folder), features.join(paths, "image_path", "left_anti").unionByName(later), moments)
+
+
+def saved_axes(spark: SparkSession, folder: str, k: int = PCA_COMPONENTS) -> DataFrame:
+    """``component, eigenvalue, ratio, cumulative, loadings, n_rows`` of the saved fit."""
+    n, mean, scatter = _saved_moments(spark, current_version(folder))
+    if n < 2:
+        raise PcaInputError(f"PCA needs at least two rows, got {n}")
+    fit = pca.fit_moments(n, mean, scatter, min(k, len(mean)))
+    varying = int(np.sum(fit.eigenvalues[: fit.k] > LEAST_VARIANCE * fit.eigenvalues[0]))
+    axes = [(i + 1, fit.components[:, i].tolist(), fit.n_rows) for i in range(varying)]
+    loadings = spark.createDataFrame(axes, "component int, loadings array<double>, n_rows long", verifySchema=False)
+    return fit.variance_table(spark).join(F.broadcast(loadings), "component")
+
+
+def update_pca_fit(spark: SparkSession, tables_dir: str, k: int = PCA_COMPONENTS) -> DataFrame:
+    """Fit the stored features, then extend table and fit by the latest extraction run.
+
+    Unusable rows of that run are set aside with their status."""
+    base = new_output_dir(spark, "updated_fit")
+    start_fit(kept(feat.fit_rows(table(spark, tables_dir, "image_features")), "fit_rows"), f"{base}/fitted")
+    validated = validate_table(table(spark, tables_dir, "image_features_new"), f"{base}/quarantine")
+    extend_fit(feat.ok_rows(validated), f"{base}/fitted")
+    return saved_axes(spark, f"{base}/fitted", k)
+
+
 def _by_class(rows: DataFrame, fit: pca.PcaFit, side: str) -> DataFrame:
     """Count, means and spreads of each label's vectors and scores, with ``side`` in the names."""
     kinds = {"": "vector", "pca_": "pca_features"}
@@ -94,11 +161,9 @@ def drift_by_class(earlier: DataFrame, later: DataFrame, k: int = PCA_COMPONENTS
 def feature_drift_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drift between the stored features and the latest extraction run, label by label."""
     earlier, later = (
-        feat.fit_rows(table(spark, tables_dir, name)).persist(StorageLevel.MEMORY_AND_DISK)
+        kept(feat.fit_rows(table(spark, tables_dir, name)), "fit_rows")
         for name in ("image_features", "image_features_new")
     )
     output = new_output_dir(spark, "feature_drift")
     write_parquet(drift_by_class(earlier, later), output)
-    earlier.unpersist()
-    later.unpersist()
     return spark.read.parquet(output)

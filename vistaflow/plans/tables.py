@@ -8,7 +8,6 @@ session's shared checkpoint folder (``spark.checkpoint.dir``), which every execu
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,26 +21,28 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    A single-machine session (``local[...]`` master) without the setting gets a fresh
-    folder on that machine, which all of its executor threads share; a cluster session
-    without it is an error.
+    Without the setting it is a folder in the session's warehouse, which executors share too.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and sc.master.startswith("local"):
-            folder = tempfile.mkdtemp(prefix="vistaflow-")
-        if folder:
-            sc.setCheckpointDir(folder)
-            folder = sc.getCheckpointDir() or folder
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that all executors share"
-        )
+        folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+        sc.setCheckpointDir(folder)
+        folder = sc.getCheckpointDir() or folder
     return folder.rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
     """A folder below the shared folder that no earlier run has used."""
     return f"{shared_dir(spark)}/vistaflow/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def kept(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it back, so that several steps share one result.
+
+    Unlike a cache it outlives executors, takes none of their memory, and needs no release.
+    """
+    path = new_output_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

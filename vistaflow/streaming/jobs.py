@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT_CORPUS_ROOT
+from ..functions.archives import OK
 from ..functions.networks import ModelSpec
+from ..functions.paths import has_image_extension
 from ..operators import archives as arc
 from ..operators import images as img
 from ..sources.listing import LISTING_SCHEMA, discover_images, scan_images
+from ..sources.versions import replace_table
 
 R = DEFAULT_CORPUS_ROOT
 
@@ -83,6 +86,38 @@ def start_class_counts(
     return _trigger(writer, available_now).start()
 
 
+def start_class_counts_with_archives(
+    listing: DataFrame, archives: DataFrame, output: str, report: str, checkpoint: str, root: str = R, available_now: bool = True
+) -> StreamingQuery:
+    """Keep ``label, n_files, n_archived, n_total`` over loose and archived images in ``output``
+    while both kinds of files land.
+
+    Both streams feed one running aggregation, whose state and read positions are saved
+    together in each micro-batch. However the streams interleave, and wherever the job stops,
+    an image counts once. Unreadable archives and rejected members are kept in the same state,
+    one row each, and published to ``report``.
+    """
+    nothing = [F.lit(None).cast("string").alias(c) for c in ("archive_path", "member_path", "status")]
+    loose = discover_images(listing, root).select("label", *nothing, F.lit(1).alias("loose"), F.lit(0).alias("archived"))
+    members = arc.expand_archives(archives, with_content=False)
+    usable = F.col("status") == OK
+    rejected = [F.when(~usable, F.col(c)).alias(c) for c in ("archive_path", "member_path", "status")]
+    counted = members.where(~usable | (has_image_extension("member_path") & (F.col("label") != "")))
+    packed = counted.select("label", *rejected, F.lit(0).alias("loose"), usable.cast("int").alias("archived"))
+    found = loose.union(packed).groupBy("label", "archive_path", "member_path", "status")
+    counts = found.agg(F.sum("loose").alias("n_files"), F.sum("archived").alias("n_archived"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        total = (F.col("n_files") + F.col("n_archived")).alias("n_total")
+        replace_table(rows.where("status is null").select("label", "n_files", "n_archived", total), output)
+        replace_table(rows.where("status is not null").select("archive_path", "member_path", "status"), report)
+        rows.unpersist()
+
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return _trigger(writer, available_now).start()
+
+
 def _batch_folder(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id}"
 
