@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
@@ -112,10 +112,11 @@ def named(text: str, found: list[tuple[str, int, int]]) -> list[str]:
 
 def terms_near(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
     """The terms around each entity, outside all entities, with a hash of the surroundings."""
-    near = {}
+    near, ordered = {}, sorted((start, end) for _, start, end in found)
+    starts, reach = [start for start, _ in ordered], list(accumulate((end for _, end in ordered), max))
     for entity, (_, start, end) in zip(named(text, found), found):
         low, high = max(0, start - WINDOW), min(len(text), end + WINDOW)
-        inside = [(a, b) for _, a, b in found if a < high and b > low]
+        inside = ordered[bisect_right(reach, low) : bisect_left(starts, high)]
         words = [m for m in TERM.finditer(text, low, high) if not any(a < m.end() and m.start() < b for a, b in inside)]
         words = [m for m in words if (m.start() > low or not low) and (m.end() < high or high == len(text))]
         around = zlib.crc32(" ".join(m[0] for m in words).encode())
@@ -183,7 +184,10 @@ def revealing_terms(read: DataFrame, disclosure: float = DISCLOSURE, min_meeting
     words = read.where("word is not null").select(F.col("word").alias("term"), "docs")
     words = words.join(met.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("docs").alias("with_term"))
     holders = held.distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    told = 1 - F.log2(F.col("together") / F.col("with_term")) / F.log2(F.col("with_entity") / F.lit(rows.count()))
+    # What every document holds tells nothing, so nothing reveals it.
+    total = rows.count()
+    holders = holders.where(F.col("with_entity") < total)
+    told = 1 - F.log2(F.col("together") / F.col("with_term")) / F.log2(F.col("with_entity") / F.lit(total))
     revealing = met.join(words, "term").join(holders, "entity").where(told >= disclosure)
     revealing = stage(revealing.groupBy("entity").agg(F.collect_set("term").alias("terms")), "revealing-terms")
     own = held.select("content", "entity").distinct().join(revealing, "entity")
