@@ -168,7 +168,8 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", min_share: fl
             for n, (words, keys) in enumerate(others, 1):
                 found += best(start + least, start + least + n * MAX_GAP, words, keys)
                 least += len(words)
-            return found / whole
+            # Adding up in another order may give a little more than the whole.
+            return F.least(found / whole, F.lit(1.0))
 
         places = F.filter(starts(wording, key_word(wording, held)), lambda s: all_stand(s, wording, held))
         return F.filter(
