@@ -58,6 +58,9 @@ ORDINARY = 2
 #: What a match counts inside quotation marks, and near a word of reporting.
 QUOTED, REPORTED = 0.15, 0.4
 
+#: Signs that open a quotation, with those that end it.
+QUOTES = {'"': '"', "“": "”", "«": "»"}
+
 #: Characters before a match that are searched for words of reporting.
 CONTEXT = 40
 REPORTING = re.compile(r"\b(said|says|called|calls|calling|quoted?|wrote|written|word|words|term|terms|dice|dijo|palabra|dit|mot|sagte|wort)\b")
@@ -223,9 +226,10 @@ class Lexicon:
         for word in words.difference(known):
             known[word] = None if word in self.ordinary else self.match(word)
         hits = {word: known[word] for word in words if known[word]}
+        around = Surroundings(text)
         for place in WORD.finditer(text) if hits else ():
             if place[0] in hits:
-                yield *hits[place[0]], context(text, place.start(), place.end())
+                yield *hits[place[0]], around.weigh(place.start(), place.end())
 
     def features(self, text: str) -> tuple[float, float]:
         """How much abuse ``text`` holds, in all and for its length.
@@ -256,13 +260,39 @@ def fit_scale(rows: list[tuple[float, float, int]]) -> tuple[float, float, float
     return tuple(scale.tolist())
 
 
-def context(text: str, start: int, end: int) -> float:
-    """What a term counts in its surroundings: 1 as abuse, less if quoted or reported."""
-    line = text[text.rfind("\n", 0, start) + 1 : start]
-    opened = line.count('"') % 2 or line.rfind("“") > line.rfind("”") or line.rfind("«") > line.rfind("»")
-    if opened and re.search('["”»]', text[end : text.find("\n", end) if "\n" in text[end:] else len(text)]):
-        return QUOTED
-    return REPORTED if REPORTING.search(line[-CONTEXT:]) else 1.0
+class Surroundings:
+    """What a term counts where it stands: 1 as abuse, less if quoted or reported.
+
+    Ask for the places of one text from left to right; each part of it is then read once.
+    """
+
+    def __init__(self, text: str):
+        self._text, self._at, self._line, self._end, self._last = text, 0, 0, -1, -1
+        self._open = dict.fromkeys(QUOTES, False)
+
+    def _read_to(self, start: int) -> None:
+        new = self._text.rfind("\n", self._at, start) + 1
+        if new:
+            self._line = self._at = new
+            self._open = dict.fromkeys(QUOTES, False)
+        if start > self._end:
+            end = self._text.find("\n", start)
+            self._end = end if end >= 0 else len(self._text)
+            self._last = max(self._text.rfind(close, start, self._end) for close in QUOTES.values())
+        for begin, close in QUOTES.items():
+            if begin == close:
+                self._open[begin] ^= self._text.count(close, self._at, start) % 2 == 1
+            else:
+                opened, closed = (self._text.rfind(sign, self._at, start) for sign in (begin, close))
+                self._open[begin] = opened > closed if opened != closed else self._open[begin]
+        self._at = start
+
+    def weigh(self, start: int, end: int) -> float:
+        """What the term from ``start`` to ``end`` counts."""
+        self._read_to(start)
+        if any(self._open.values()) and self._last >= end:
+            return QUOTED
+        return REPORTED if REPORTING.search(self._text[max(self._line, start - CONTEXT) : start]) else 1.0
 
 
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> Lexicon:
