@@ -25,7 +25,7 @@ distinct rows, while adaptive execution can split a skewed join partition.
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StringType
 
@@ -105,6 +105,32 @@ def validate_features(df: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
     )
 
 
+def vector_key() -> Column:
+    """96 bits that stand for a vector, so that equal rows are found without shuffling vectors."""
+    return F.struct(F.xxhash64("features"), F.hash("features"))
+
+
+def row_statuses(df: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
+    """The rows of :func:`validate_features` with a ``vector`` key in place of ``features``.
+
+    Vectors stay in the tasks that read them.
+    """
+    check_feature_schema(df)
+    length = F.when(F.col("features").isNotNull(), F.size("features")).cast("int")
+    rows = df.select("image_path", "label", vector_key().alias("vector"), length.alias("n_elements"), row_status(F.col("features"), dim).alias("status"))
+    rows = rows.groupBy("image_path", "label", "vector", "n_elements", "status").agg(F.count("*").alias("copies"))
+    valid = rows.where("status = 'ok'").groupBy("image_path").agg(F.count("*").alias("n_valid"))
+    status = F.when((F.col("status") == "ok") & (F.col("n_valid") > 1), "conflict").otherwise(F.col("status"))
+    return rows.join(valid, "image_path", "left").select("image_path", "label", "vector", "copies", "n_elements", status.alias("status"))
+
+
+def with_vectors(statuses: DataFrame, df: DataFrame) -> DataFrame:
+    """Some rows of :func:`row_statuses` with the ``features`` they stand for, each once."""
+    keys = ["image_path", "label", "vector"]
+    found = df.withColumn("vector", vector_key()).join(statuses, keys).dropDuplicates(keys)
+    return found.select("image_path", "label", "features", "copies", "n_elements", "status")
+
+
 def ok_rows(validated: DataFrame) -> DataFrame:
     """The fit rows: ``image_path, label, features``, one per path."""
     return validated.filter(F.col("status") == "ok").select("image_path", "label", "features")

@@ -52,8 +52,9 @@ def refresh_reduced_features(spark: SparkSession, tables_dir: str, k: int = PCA_
     base = new_output_dir(spark, "refreshed_features")
     earlier = kept(feat.fit_rows(table(spark, tables_dir, "image_features")), "fit_rows")
     write_parquet(fit_axes(earlier, k).components_table(spark), f"{base}/axes")
-    validated = validate_table(table(spark, tables_dir, "image_features_new"), f"{base}/quarantine")
-    write_parquet(refresh(earlier, feat.ok_rows(validated), spark.read.parquet(f"{base}/axes")), f"{base}/reduced")
+    later = table(spark, tables_dir, "image_features_new")
+    validate_table(later, f"{base}/quarantine")
+    write_parquet(refresh(earlier, kept(feat.fit_rows(later), "fit_rows"), spark.read.parquet(f"{base}/axes")), f"{base}/reduced")
     return spark.read.parquet(f"{base}/reduced")
 
 
@@ -119,8 +120,9 @@ def update_pca_fit(spark: SparkSession, tables_dir: str, k: int = PCA_COMPONENTS
     Unusable rows of that run are set aside with their status."""
     base = new_output_dir(spark, "updated_fit")
     start_fit(kept(feat.fit_rows(table(spark, tables_dir, "image_features")), "fit_rows"), f"{base}/fitted")
-    validated = validate_table(table(spark, tables_dir, "image_features_new"), f"{base}/quarantine")
-    extend_fit(feat.ok_rows(validated), f"{base}/fitted")
+    later = table(spark, tables_dir, "image_features_new")
+    validate_table(later, f"{base}/quarantine")
+    extend_fit(kept(feat.fit_rows(later), "fit_rows"), f"{base}/fitted")
     return saved_axes(spark, f"{base}/fitted", k)
 
 
