@@ -243,8 +243,56 @@ def test_word_order_counts(spark):
     assert found[50].score > found[51].score + 3 and math.isclose(found[50].base_score, found[51].base_score)
 
 
-def test_words_share_all_of_the_probability(spark):
-    counts = [(f"w{i}".encode(), 1 + 1000 // (i + 1)) for i in range(300)]
-    total = sum(n for _, n in counts)
-    chances = [r.chance for r in pitman_yor.word_chances(spark.createDataFrame(counts, "word binary, learned long"), total, 0.5).collect()]
-    assert 0.9 < sum(chances) <= 1 and min(chances) > 0
+def _plain_model(texts):
+    """Chance of any word (None: an unknown one) after another by the same seating, all in one restaurant hall."""
+    number = {w: int.from_bytes(pitman_yor.digest(w), "little") for t in texts for w in [*t, b""]}
+    pairs = Counter((a, b) for t in texts for a, b in zip([b"", *t], [*t, b""]))
+    order = sorted(pairs, key=lambda p: (number[p[0]], number[p[1]]))
+    words = sorted(number, key=number.get)
+    guests = np.array([pairs[p] for p in order])
+    rooms = np.array([words.index(a) for a, _ in order])
+    dishes = [words.index(b) for _, b in order]
+    seeds = np.array([(3 * number[a] + number[b]) % 2**64 for a, b in order], np.uint64)
+    tables, discount = pitman_yor.gibbs(rooms, guests, (np.bincount(dishes, guests) / guests.sum())[dishes], 1, pitman_yor.CONTEXT_STRENGTH, seeds)
+    held, seen = np.bincount(rooms, discount * tables, len(words)), dict(zip(order, guests - discount * tables))
+    total = np.bincount(rooms, guests, len(words))
+    served = np.round(np.bincount(dishes, tables, len(words))).astype(int)
+    base = np.full(len(words), 1 / (len(words) + 1))
+    again, less = pitman_yor.gibbs(np.zeros(len(words), int), served, base, 1, pitman_yor.WORD_STRENGTH, np.array([number[w] for w in words], np.uint64))
+    new = (pitman_yor.WORD_STRENGTH + less * again.sum()) / (len(words) + 1)
+
+    def chance(after, word):
+        own = (new + (served - less * again)[words.index(word)] if word in number else new) / (pitman_yor.WORD_STRENGTH + served.sum())
+        room, size = (held[words.index(after)], total[words.index(after)]) if after in number else (0, 0)
+        return (seen.get((after, word), 0) + (pitman_yor.CONTEXT_STRENGTH + room) * own) / (pitman_yor.CONTEXT_STRENGTH + size)
+
+    return chance, words
+
+
+@pytest.mark.parametrize("slices", [100, 10**6])
+def test_scores_equal_a_plain_model(spark, monkeypatch, slices):
+    monkeypatch.setattr(pitman_yor, "SLICE_TOKENS", slices)
+    monkeypatch.setattr(pitman_yor, "FREQUENT", 2.0)
+    pick = random.Random(3)
+    words = [f"w{i}" for i in range(40)]
+    texts = [pick.choices([*words, "held"] if i % 4 == 0 else words, [1 / (n + 1) for n in range(40 + (i % 4 == 0))], k=pick.randint(0, 60)) for i in range(90)]
+    chance, known = _plain_model([[w.encode() for w in t] for i, t in enumerate(texts) if i % 4])
+    for after in [*known, b"held"]:
+        assert math.isclose(sum(chance(after, w) for w in [*known, None]), 1, rel_tol=1e-9)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    for row in pitman_yor.score(docs, F.col("doc_id") % 4 != 0).collect():
+        text = [w.encode() for w in texts[row.doc_id]]
+        expected = sum(math.log10(chance(a, b)) for a, b in zip([b"", *text], [*text, b""]))
+        assert math.isclose(row.score, expected, rel_tol=1e-5, abs_tol=1e-5)
+
+
+def test_shares_and_rooms_hardly_change_scores(spark, monkeypatch):
+    pick = random.Random(5)
+    words = [f"w{i}" for i in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(pick.choices(words, [1 / (n + 1) for n in range(300)], k=40))) for i in range(600)], "doc_id long, text string")
+    whole = {r.doc_id: r.score for r in pitman_yor.score(docs, F.col("doc_id") % 4 != 0).collect()}
+    monkeypatch.setattr(pitman_yor, "SHARE_TOKENS", 4_000)
+    monkeypatch.setattr(pitman_yor, "SLICE_TOKENS", 5_000)
+    monkeypatch.setattr(pitman_yor, "ROOMS", 4)
+    dealt = {r.doc_id: r.score for r in pitman_yor.score(docs, F.col("doc_id") % 4 != 0).collect()}
+    assert max(abs(dealt[k] / whole[k] - 1) for k in whole) < 0.03

@@ -3,27 +3,25 @@
 A text is a sequence of words and one end. Each word has a restaurant for what follows it, in
 which each training token after it is a customer and each table serves one word; the first word
 of a text follows an end. New tables ask the restaurant of all words, where the tables of the
-others are the customers. The word of a new table there is spelled letter
-by letter, and letters come from restaurants of their own: one for each pair of letters before,
-whose new tables ask the restaurant of the single letter before, which asks that of no letter
-at all. So contexts share what they have in common. What the words of the training texts leave
-of the probability is that of a word not seen before.
-
-Who sits where is sampled by Gibbs sweeps: given all other tables of a restaurant, the tables
-of each dish are drawn anew, customer by customer. Predictive probabilities are averaged over
-the sweeps. Draws come from hashes, so another run gives the same model.
-
-Texts are read once. A task numbers the words of a slice of texts and keeps the texts as
-numbers. Counts of words and of pairs of neighbours are added up over all slices, and each slice
-then gets back what it needs for just its own words and pairs, so that no task holds the
-vocabulary of the corpus. Between slices, the words of a pair go by 64-bit digests.
+others are the customers. A new table there serves any word seen in training, or the one kind
+of all other words, with the same chance. So contexts share what they have in common.
+
+Who sits where is sampled by Gibbs sweeps: given the tables of all other dishes of a restaurant,
+the tables of a dish are drawn anew, customer by customer. Predictive probabilities are averaged
+over the sweeps. Draws come from hashes, so another run gives the same model.
+
+Texts are read once, and kept as numbers in slices of bounded size. Restaurants are dealt out
+over shares, also of bounded size. A slice asks each share for what it needs with one packed
+list of its word pairs, and gets the values back in the same order. That takes a few bytes for a
+pair, and no task holds the vocabulary of the corpus. Words that follow on very many tokens have
+their restaurant in several rooms, each with a random part of the dishes.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import count
 
@@ -36,22 +34,27 @@ from pyspark.sql import functions as F
 from vistaflow.llm.tables import stage
 from vistaflow.plans.tables import table
 
-#: Strengths of the restaurants after a word and of all words, whose discounts come from the
-#: counts, and discount and strength of the letter restaurants.
+#: Strengths of the restaurants after a word and of all words. Discounts come from the counts.
 CONTEXT_STRENGTH, WORD_STRENGTH = 1.0, 10.0
-LETTER_DISCOUNT, LETTER_STRENGTH = 0.5, 1.0
 
 #: Sweeps whose seating is thrown away, and sweeps that are averaged.
 BURN_IN, SWEEPS = 1, 3
 
-#: Tokens in a slice of texts; a text is never cut.
-SLICE_TOKENS = 2_000_000
+#: Tokens in a slice of texts and, on average, in a share of the restaurants. A text is never cut.
+SLICE_TOKENS, SHARE_TOKENS = 4_000_000, 4_000_000
 
-#: Pairs handed on at once.
-PAIRS_AT_ONCE = 1 << 18
+#: A word with this part of a slice's tokens may be frequent; frequent words have so many rooms.
+FREQUENT, ROOMS = 0.01, 64
 
-#: The byte that stands for the start and the end of a word. No word holds it.
-EDGE = 0x20
+#: In place of a share: tables of frequent words' restaurants, by room.
+ROOMS_OF_FREQUENT = -1
+
+#: The end of a text, which no word is like.
+END = b""
+
+SLICES = "slice long, keys array<{key}>, sizes array<int>, learned array<boolean>, words binary, tokens binary"
+ASKED = "share int, slice long, before binary, after binary, pairs binary, guests binary"
+ANSWERS = "slice long, share int, seen binary, other binary, guests double, tables double, tokens long, kinds long"
 
 
 def draws(seeds: np.ndarray, step: int) -> np.ndarray:
@@ -84,215 +87,179 @@ def seat(customers: np.ndarray, parent: np.ndarray, tables: np.ndarray | float,
     return found
 
 
-@dataclass
-class Letters:
-    """Predictive probabilities of letters after two others.
-
-    ``single[b, c]`` is the probability of c after b. After a and b it is the share of ``c``
-    among the guests there, ``seen`` at ``keys``, plus ``left[a, b]`` times the former.
-    """
+def pack(values: np.ndarray) -> bytes:
+    return zlib.compress(values.tobytes(), 1)
 
-    keys: np.ndarray
-    seen: np.ndarray
-    left: np.ndarray
-    single: np.ndarray
 
-    def spell(self, words: pa.Array) -> np.ndarray:
-        """Probability of each word's letters and its end."""
-        keys, starts = trigrams(words)
-        at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
-        seen = np.where(self.keys[at] == keys, self.seen[at], 0.0) if len(self.keys) else 0.0
-        chance = seen + self.left.ravel()[keys >> 8] * self.single.ravel()[keys & 0xFFFF]
-        return np.exp(np.add.reduceat(np.log(chance), starts)) if len(starts) else np.empty(0)
+def unpack(packed: pa.Scalar, kind: type) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed.as_py()), kind)
 
 
-def trigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each letter of each word and its end: the letter and the two before, in one number."""
-    sizes = np.diff(np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]) if len(words) else np.empty(0, np.int32)
-    letters = np.frombuffer(b"".join(w + b" " for w in words.to_pylist()), np.uint8).astype(np.int64)
-    starts = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]]).astype(np.int64) if len(words) else np.empty(0, np.int64)
-    before = np.concatenate([[EDGE], letters[:-1]])[: len(letters)]
-    further = np.concatenate([[EDGE, EDGE], letters[:-2]])[: len(letters)]
-    further[starts] = EDGE
-    return further << 16 | before << 8 | letters, starts
+def digest(word: bytes) -> bytes:
+    return blake2b(word, digest_size=8).digest()
 
 
-def letter_model(keys: np.ndarray, customers: np.ndarray, sweep: int) -> Letters:
-    """Seat the letters of all tables' words and give the predictive probabilities.
-
-    ``keys`` are sorted, with at most 256 to the third of them, whatever the corpus.
-    """
-
-    def restaurants(keys: np.ndarray, guests: np.ndarray, parent: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-        """Tables of each dish, its guests' share, and what each restaurant leaves to its parent."""
-        place, tables = keys >> 8, np.zeros(size)
-        for turn in range(2):  # the second time given the others' tables of the first
-            found = seat(guests, parent, tables[place], LETTER_DISCOUNT, LETTER_STRENGTH, keys + (sweep * 2 + turn) * 0x1000003)
-            tables = np.bincount(place, found, size)
-        total = np.bincount(place, guests, size) + LETTER_STRENGTH
-        return found, (guests - LETTER_DISCOUNT * found) / total[place], (LETTER_STRENGTH + LETTER_DISCOUNT * tables) / total
-
-    # Up the hierarchy, a restaurant's tables are the guests of its parent. Parents' chances for
-    # the seating are shares of guests; the chances that are given back are worked out downwards.
-    flat = np.full(256, 1 / 256)
-    alone = np.bincount(keys & 0xFF, customers, 256)
-    rough = (alone + 1) / (alone.sum() + 256)
-    tables, seen, left = restaurants(keys, customers, rough[keys & 0xFF], 1 << 16)
-    pairs, at = np.unique(keys & 0xFFFF, return_inverse=True)
-    pair_tables, pair_seen, pair_left = restaurants(pairs, np.bincount(at, tables, len(pairs)).astype(np.int64), rough[pairs & 0xFF], 256)
-    ones, at = np.unique(pairs & 0xFF, return_inverse=True)
-    _, one_seen, one_left = restaurants(ones, np.bincount(at, pair_tables, len(ones)).astype(np.int64), flat[ones], 1)
-    letter = one_left[0] * flat
-    letter[ones] += one_seen
-    single = pair_left[:, None] * letter[None, :]
-    single[pairs >> 8, pairs & 0xFF] += pair_seen
-    return Letters(keys, seen, left, single)
-
-
-def neighbours(row: np.ndarray) -> np.ndarray:
-    """For each token of a text, the one before and itself in one number of at least 2 ** 32."""
-    before = np.concatenate([[0], row[:-1]]).astype(np.int64)
-    return before + 1 << 32 | row
-
-
-def number_words(docs: DataFrame, key: str, text: str, learn: Column) -> DataFrame:
-    """Cut the texts into slices and number each slice's words.
-
-    A text's row has ``slice``, ``key`` and its ``tokens`` as numbers; a word's row has
-    ``slice``, ``word``, its digest ``id``, its ``number`` and how many tokens it has in texts to
-    learn from. A pair's row has the digests ``before`` and ``id`` and the number of `neighbours`.
-    The end is number 0 in each slice.
-    """
+def cut_slices(docs: DataFrame, key: str, text: str, learn: Column) -> DataFrame:
+    """The texts in slices, a row each: keys, sizes, which to learn from, the digests of the
+    slice's words, and its tokens as numbers of these, frequent words first."""
     kind = dict(docs.dtypes)[key]
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = count(TaskContext.get().partitionId() << 32)
-        numbers, held, tokens = defaultdict(count().__next__), [], 0
-
-        def counted(at: int) -> Iterator[pa.RecordBatch]:
-            """The words of a slice and their pairs."""
-            words = list(numbers)
-            ids = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in words), np.int64)
-            pairs, place = np.unique(np.concatenate([neighbours(row) for row, _ in held]), return_inverse=True)
-            trained = np.repeat([train for _, train in held], [len(row) for row, _ in held])
-            n_pairs = np.bincount(place[trained], minlength=len(pairs))
-            n_words = np.bincount(pairs & 0xFFFFFFFF, n_pairs, len(words)).astype(np.int64)
-            yield counts(at, pa.array(words, pa.binary()), pa.nulls(len(words), pa.int64()), ids, np.arange(len(words)), n_words)
-            for i in range(0, len(pairs), PAIRS_AT_ONCE):
-                some = pairs[i : i + PAIRS_AT_ONCE]
-                yield counts(at, pa.nulls(len(some), pa.binary()), ids[(some >> 32) - 1], ids[some & 0xFFFFFFFF], some, n_pairs[i : i + PAIRS_AT_ONCE])
-
-        def counts(at: int, *columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-            n = len(columns[0])
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in (np.full(n, at), pa.nulls(n, names_of_keys), pa.nulls(n, pa.binary()), *columns)], names)
-
-        at, names, names_of_keys = next(slices), ["slice", "key", "tokens", "word", "before", "id", "number", "learned"], None
+        keys, learned, rows, numbers, tokens = [], [], [], defaultdict(count().__next__), 0
+
+        def packed() -> pa.RecordBatch:
+            every = np.concatenate(rows)
+            order = np.argsort(-np.bincount(every), kind="stable")
+            place = np.empty_like(order)
+            place[order] = np.arange(len(order))
+            words = np.frombuffer(b"".join(map(digest, numbers)), np.uint64)[order]
+            columns = [[next(slices)], [pa.array(keys, key_type)], [[len(r) for r in rows]], [learned], [pack(words)], [pack(place[every].astype(np.uint32))]]
+            types = [pa.int64(), pa.list_(key_type), pa.list_(pa.int32()), pa.list_(pa.bool_()), pa.binary(), pa.binary()]
+            return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["slice", "keys", "sizes", "learned", "words", "tokens"])
+
         for batch in batches:
-            names_of_keys, rows, start = batch.column(0).type, [], 0
-            for i, (content, train) in enumerate(zip(batch.column(1), batch.column(2).to_pylist())):
+            key_type = batch.column(0).type
+            for name, content, train in zip(*batch.columns):
                 words = content.as_py().encode().lower().split()
-                words.append(b"")
-                numbers[b""]
-                row = np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
-                rows.append(row.tobytes())
-                tokens += len(row)
-                held.append((row, train))
-                if tokens >= SLICE_TOKENS or i == len(batch) - 1:
-                    n = len(rows)
-                    columns = [np.full(n, at), batch.column(0).slice(start, n), pa.array(rows, pa.binary()), pa.nulls(n, pa.binary()), *[pa.nulls(n, pa.int64())] * 4]
-                    yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
-                    rows, start = [], i + 1
+                words.append(END)
+                rows.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+                keys.append(name.as_py())
+                learned.append(train.as_py())
+                tokens += len(words)
                 if tokens >= SLICE_TOKENS:
-                    yield from counted(at)
-                    at, tokens, held = next(slices), 0, []
-                    numbers = defaultdict(count().__next__)
-        if numbers:
-            yield from counted(at)
-
-    rows = docs.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")), learn)
-    return rows.mapInArrow(read, f"slice long, key {kind}, tokens binary, word binary, before long, id long, number long, learned long")
-
-
-def discount_of(counts: DataFrame, guests: str) -> float:
-    """The usual estimate of a discount from how many dishes have one guest and two."""
-    once, twice = counts.agg(*[F.count_if(F.col(guests) == n) for n in (1, 2)]).first()
-    return (once + 1) / (once + 2 * twice + 2)
-
-
-def seat_followers(pairs: DataFrame, words: DataFrame, total: int, discount: float) -> DataFrame:
-    """Seat the restaurants after each word: ``before, id, guests, tables``.
-
-    ``pairs`` has each pair of neighbours once with its ``guests``. A restaurant has at least a
-    table for each dish, which is what the draws take for the tables of the others. Words'
-    chances at new tables are their shares of tokens. ``tables`` are averaged over the sweeps, on
-    which probabilities depend linearly.
-    """
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            guests, share, dishes, seeds = (c.to_numpy() for c in batch.columns[2:])
-            found = sum(seat(guests, share, dishes, discount, CONTEXT_STRENGTH, seeds + sweep * 0x1000003) for sweep in range(SWEEPS))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found / SWEEPS)], ["before", "id", "guests", "tables"])
-
-    dishes = pairs.groupBy("before").agg(F.count("*").alias("dishes"))
-    several = pairs.where("guests > 1").join(words.select("id", (F.col("learned") / total).alias("share")), "id").join(dishes, "before")
-    several = several.select("before", "id", "guests", "share", "dishes", F.xxhash64("before", "id"))
-    drawn = several.mapInArrow(draw, "before long, id long, guests long, tables double")
-    return drawn.union(pairs.where("guests = 1").select("before", "id", "guests", F.lit(1.0)))
-
-
-def word_chances(words: DataFrame, total: int, discount: float) -> DataFrame:
-    """Averaged predictive probability of every word: ``word, learned, chance``.
-
-    ``words`` has each word once with its number of training tokens, of which there are
-    ``total``; words without any are those of held-out texts.
+                    yield packed()
+                    keys, learned, rows, numbers, tokens = [], [], [], defaultdict(count().__next__), 0
+        if rows:
+            yield packed()
+
+    rows = docs.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")), F.coalesce(learn, F.lit(False)))
+    return rows.mapInArrow(cut, SLICES.format(key=kind))
+
+
+def split(digests: np.ndarray, shares: int) -> list[tuple[int, np.ndarray]]:
+    """Each share that holds some of ``digests``, with their places."""
+    share = (digests % np.uint64(shares)).astype(np.int64)
+    order = np.argsort(share, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(share[order])) + 1)
+    return [(int(share[part[0]]), part) for part in parts if len(part)]
+
+
+class Slice:
+    """A slice's words, tokens and pairs of neighbours, and the shares that its questions go to."""
+
+    def __init__(self, row: dict, shares: int, frequent: np.ndarray):
+        self.words, self.tokens = unpack(row["words"], np.uint64), unpack(row["tokens"], np.uint32).astype(np.int64)
+        self.sizes = row["sizes"].values.to_numpy().astype(np.int64)
+        self.learned = np.repeat(row["learned"].values.to_numpy(zero_copy_only=False), self.sizes)
+        end = np.flatnonzero(self.words == np.frombuffer(digest(END), np.uint64))[0]
+        before = np.concatenate([[end], self.tokens[:-1]])
+        before[np.cumsum(self.sizes) - self.sizes] = end
+        pairs, self.place = np.unique(before << 32 | self.tokens, return_inverse=True)
+        self.before, self.after = pairs >> 32, pairs & 0xFFFFFFFF
+        self.guests = np.bincount(self.place, self.learned, len(pairs)).astype(np.uint32)
+        self.counts = np.bincount(self.tokens, self.learned, len(self.words)).astype(np.uint32)
+        rooms = np.where(np.isin(self.words, frequent)[self.before], self.words[self.after] % np.uint64(ROOMS) + np.uint64(1), 0)
+        self.pair_share = split(self.words[self.before] + rooms.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), shares)
+        self.word_share = split(self.words, shares)
+
+
+def gibbs(restaurant: np.ndarray, guests: np.ndarray, parent: np.ndarray, parts: np.ndarray | int, strength: float, seeds: np.ndarray) -> tuple[np.ndarray, float]:
+    """Tables of each dish, averaged over the sweeps, and the discount.
+
+    ``restaurant`` numbers the restaurants of the dishes; ``parts`` is how many parts like the
+    one at hand a restaurant has. The discount is estimated from how many dishes have one guest
+    and two.
     """
-    spark = words.sparkSession
-    models: list[Letters] = []
-    tables: list[float] = []
-
-    def seated(batch: pa.RecordBatch, models: list[Letters], tables: list[float], sweep: int) -> tuple[np.ndarray, np.ndarray]:
-        """Tables of a batch's words in a sweep, and the chances of their spelling."""
-        guests = batch.column(1).to_numpy()
-        spelled = models[sweep].spell(batch.column(0)) if sweep < len(models) and models[sweep] else np.full(len(guests), 1e-9)
-        seeds = batch.column(2).to_numpy() + sweep * 0x1000003
-        return seat(guests, spelled, tables[sweep], discount, WORD_STRENGTH, seeds), spelled
-
-    seeded = words.select("word", "learned", F.xxhash64("word"))
-    models.append(None)
-    tables.append(0.0)
+    once, twice = ((guests == n).sum() for n in (1, 2))
+    discount = (once + 1) / (once + 2 * twice + 2)
+    tables, mean = (guests > 0).astype(np.int64), np.zeros(len(guests))
+    several = np.flatnonzero(guests > 1)
     for sweep in range(BURN_IN + SWEEPS):
-        shared = spark.sparkContext.broadcast((models[-1:], tables[-1:]))
-
-        def letters(batches: Iterator[pa.RecordBatch], shared=shared, sweep=sweep) -> Iterator[pa.RecordBatch]:
-            """Letters of the words on all tables of one task, and the number of tables."""
-            keys, sums = np.empty(0, np.int64), np.empty(0)
-            for batch in batches:
-                found, _ = seated(batch, shared.value[0], shared.value[1], 0)
-                spelled, starts = trigrams(batch.column(0))
-                each = np.repeat(found, np.diff(np.append(starts, len(spelled))))
-                keys, at = np.unique(np.concatenate([keys, spelled, [-1]]), return_inverse=True)
-                sums = np.bincount(at, np.concatenate([sums, each, [found.sum()]]), len(keys))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sums.astype(np.int64))], ["letters", "n"])
-
-        sums = seeded.mapInArrow(letters, "letters long, n long").groupBy("letters").agg(F.sum("n")).orderBy("letters").toArrow()
-        keys, guests = (c.to_numpy() for c in sums.columns)
-        tables.append(float(guests[keys < 0].sum()))
-        guests, keys = guests[keys >= 0], keys[keys >= 0]
-        models.append(letter_model(keys[guests > 0], guests[guests > 0], sweep))
-
-    shared = spark.sparkContext.broadcast((models[-SWEEPS:], tables[-SWEEPS:]))
-
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            guests, chance = batch.column(1).to_numpy(), 0.0
-            for sweep in range(SWEEPS):
-                found, spelled = seated(batch, *shared.value, sweep)
-                new = WORD_STRENGTH + discount * shared.value[1][sweep]
-                chance = chance + (guests - discount * found + new * spelled) / (WORD_STRENGTH + total) / SWEEPS
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(np.broadcast_to(chance, guests.shape))], ["word", "learned", "chance"])
-
-    return seeded.mapInArrow(average, "word binary, learned long, chance double")
+        others = (np.bincount(restaurant, tables)[restaurant] * parts - tables)[several]
+        tables[several] = seat(guests[several], parent[several], others, discount, strength, seeds[several] + np.uint64(sweep * 0x1000003))
+        mean += tables * (sweep >= BURN_IN) / SWEEPS
+    return mean, discount
+
+
+def _answers(rows: list[tuple], guests: float = 0.0, tables: float = 0.0, tokens: int = 0, kinds: int = 0) -> pa.Table:
+    """Answers to slices and others, with the sums of a share in the first row."""
+    sums = [[v, *[0] * (len(rows) - 1)] for v in (guests, tables, tokens, kinds)]
+    types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.float64(), pa.float64(), pa.int64(), pa.int64()]
+    names = ["slice", "share", "seen", "other", "guests", "tables", "tokens", "kinds"]
+    return pa.table([pa.array(c, t) for c, t in zip([*map(list, zip(*rows)), *sums], types)], names)
+
+
+def seat_followers(shares: int, frequent: np.ndarray):
+    """Seats the restaurants of a share; tells the slices, and the restaurant of all words."""
+
+    def seated(key: tuple[pa.Scalar], asked: pa.Table) -> pa.Table:
+        parts, sizes = [], []
+        for row in zip(*(asked[c] for c in ("before", "after", "pairs", "guests"))):
+            before, after = unpack(row[0], np.uint64), unpack(row[1], np.uint64)
+            at = unpack(row[2], np.uint32).reshape(2, -1)
+            parts.append((before[at[0]], after[at[1]], unpack(row[3], np.uint32)))
+            sizes.append(len(at[0]))
+        before, after, guests = map(np.concatenate, zip(*parts))
+        rooms, room = np.unique(before, return_inverse=True)
+        dishes, dish = np.unique(after, return_inverse=True)
+        pairs, place = np.unique(room << 32 | dish, return_inverse=True)
+        guests = np.bincount(place, guests, len(pairs)).astype(np.int64)
+        room, dish = pairs >> 32, pairs & 0xFFFFFFFF
+        # Restaurants are dealt out at random, so the guests of one share stand for those of all.
+        parent = (np.bincount(dish, guests) / max(guests.sum(), 1))[dish]
+        tables, discount = gibbs(room, guests, parent, np.where(np.isin(rooms, frequent), ROOMS, 1)[room], CONTEXT_STRENGTH, rooms[room] * np.uint64(3) + dishes[dish])
+        seen, held = guests - discount * tables, discount * np.bincount(room, tables)
+        share, rows = key[0].as_py(), []
+        for number, part, at in zip(asked["slice"].to_pylist(), parts, np.split(place, np.cumsum(sizes)[:-1])):
+            rows.append((number, share, pack(seen[at].astype(np.float32)), pack(held[np.searchsorted(rooms, np.unique(part[0]))].astype(np.float32))))
+        # Whole tables go on as guests; a dish with guests has one at least.
+        tables = np.round(np.bincount(dish, tables)).astype(np.uint32)
+        rows += [(None, to, pack(dishes[part]), pack(tables[part])) for to, part in split(dishes, shares)]
+        some = np.isin(rooms, frequent)
+        rows.append((None, ROOMS_OF_FREQUENT, pack(rooms[some]), pack(held[some])))
+        return _answers(rows)
+
+    return seated
+
+
+def seat_words(shares: int):
+    """Seats the restaurant of all words, as far as it is in a share, and tells the slices."""
+
+    def seated(key: tuple[pa.Scalar], asked: pa.Table) -> pa.Table:
+        parts = [(unpack(words, np.uint64), unpack(n, np.uint32)) for words, n in zip(asked["before"], asked["guests"])]
+        words, place = np.unique(np.concatenate([w for w, _ in parts]), return_inverse=True)
+        numbers, own = np.concatenate([n for _, n in parts]), np.repeat(asked["slice"].is_valid().to_numpy(), [len(w) for w, _ in parts])
+        tokens, guests = (np.bincount(place, numbers * mine, len(words)).astype(np.int64) for mine in (own, ~own))
+        kinds = int((tokens > 0).sum())
+        tables, discount = gibbs(np.zeros(len(words), np.int64), guests, np.full(len(words), 1 / (kinds * shares + 1)), shares, WORD_STRENGTH, words)
+        seen, rows = guests - discount * tables, []
+        for number, (asked_for, _) in zip(asked["slice"].to_pylist(), parts):
+            if number is not None:
+                at = np.searchsorted(words, asked_for)
+                rows.append((number, key[0].as_py(), pack(tokens[at]), pack(seen[at].astype(np.float32))))
+        return _answers(rows, float(guests.sum()), float(discount * tables.sum()), int(tokens.sum()), kinds)
+
+    return seated
+
+
+def _rows_of(batch: pa.RecordBatch | pa.Table) -> Iterator[dict]:
+    for i in range(len(batch)):
+        yield {name: batch[name][i] for name in batch.schema.names}
+
+
+def frequent_words(slices: DataFrame, total: int) -> np.ndarray:
+    """Digests of the words with a hundredth of all tokens or more, and of at most 200 words."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in _rows_of(batch)):
+            words, n = unpack(row["words"], np.uint64), np.bincount(unpack(row["tokens"], np.uint32))
+            some = n >= FREQUENT / 2 * n.sum()
+            yield pa.record_batch([words[some].view(np.int64), n[some]], ["word", "n"])
+
+    # Half of a frequent word's tokens at least are in slices where it has half of that part.
+    found = slices.select("words", "tokens").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return np.array([r.word for r in found.where(F.col("n") >= FREQUENT / 2 * total).collect()], np.int64).view(np.uint64)
 
 
 def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -305,52 +272,68 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
     ``-score / n_tokens``. Null and empty texts are an end alone. Repeated rows are scored, and
     learned from, as often as they are there; keys may be null.
     """
-    read = stage(number_words(docs, key, text, F.coalesce(learn, F.lit(False))), "numbered-texts")
-    words = stage(read.where("word is not null").groupBy("word", "id").agg(F.sum("learned").alias("learned")), "word-counts")
-    total, kinds = words.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0)).first()
-    pairs = read.where("before is not null")
-    followers = stage(pairs.where("learned > 0").groupBy("before", "id").agg(F.sum("learned").alias("guests")), "word-pairs")
-    discount = discount_of(followers, "guests")
-    followers = stage(seat_followers(followers, words, max(total, 1), discount), "seated-pairs")
-
-    # The tables after all words are the guests of the restaurant of all words.
-    guests = followers.groupBy("id").agg(F.round(F.sum("tables")).cast("long").alias("guests"))
-    guests = stage(words.join(guests, "id", "left").select("word", F.coalesce("guests", F.lit(0)).alias("learned")), "word-guests")
-    chances = word_chances(guests, guests.agg(F.coalesce(F.sum("learned"), F.lit(0))).first()[0], discount_of(guests, "learned"))
-    chances = stage(chances.select("word", "chance").join(words, "word"), "word-chances")
-    known = chances.where("learned > 0").agg(F.coalesce(F.sum("chance"), F.lit(0.0))).first()[0]
-    chances = chances.withColumn("chance", F.when(F.col("learned") > 0, F.col("chance")).otherwise(max(1 - known, 1e-12)))
-    base = F.log10((F.col("learned") + 1) / F.lit(float(total + kinds + 1)))
-    rooms = followers.groupBy(F.col("before").alias("id")).agg(F.sum("guests").alias("guests"), F.sum("tables").alias("tables"))
-    size = F.coalesce("guests", F.lit(0)) + CONTEXT_STRENGTH
-    left = CONTEXT_STRENGTH + discount * F.coalesce("tables", F.lit(0.0))
-    chances = chances.join(rooms, "id", "left").select("word", (F.col("learned") > 0).alias("known"), base.alias("base"), "chance", size.alias("size"), left.alias("left"))
-    own = read.where("word is not null").select(F.col("slice").alias("part"), "word", "number")
-    own = own.join(chances, "word").select("part", "number", "known", "base", "chance", "size", "left")
-    seen = followers.select("before", "id", (F.col("guests") - discount * F.col("tables")).alias("seen"))
-    seen = pairs.select(F.col("slice").alias("part"), "before", "id", "number").join(seen, ["before", "id"])
-    own = own.withColumn("seen", F.lit(None).cast("double")).unionByName(seen.select("part", "number", "seen"), allowMissingColumns=True)
-    texts = read.where("tokens is not null").select("slice", "key", "tokens")
-
-    def add(texts: pa.Table, own: pa.Table) -> pa.Table:
-        number = own["number"].to_numpy()
-        order = np.argsort(number)
-        words, pairs = np.split(order, [np.count_nonzero(number < 1 << 32)])
-        known, base, chance, size, left = (own[c].take(pa.array(words)).to_numpy() for c in ("known", "base", "chance", "size", "left"))
-        keys, seen = np.append(number[pairs], -1), np.append(own["seen"].take(pa.array(pairs)).to_numpy(), 0.0)
-
-        def after_each_other(row: np.ndarray) -> float:
-            both = neighbours(row)
-            at, before = np.searchsorted(keys[:-1], both), (both >> 32) - 1
-            return float(np.log10((np.where(keys[at] == both, seen[at], 0.0) + left[before] * chance[row]) / size[before]).sum())
-
-        rows = [np.frombuffer(t.as_buffer(), np.uint32) for t in texts["tokens"]]
-        sums = {"n_tokens": [len(r) for r in rows], "n_known": [int(known[r].sum()) for r in rows]}
-        return pa.table({"key": texts["key"], **sums, "base_score": [float(base[r].sum()) for r in rows], "score": [after_each_other(r) for r in rows]})
-
+    slices = stage(cut_slices(docs, key, text, learn), "text-slices")
+    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda n, m: n + m)
+    total = slices.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    shares, frequent = 1 + total // SHARE_TOKENS, frequent_words(slices, total)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One packed question a slice and share."""
+        for row in (row for batch in batches for row in _rows_of(batch)):
+            own = Slice(row, shares, frequent)
+            for share, part in own.pair_share:
+                before, at = np.unique(own.words[own.before[part]], return_inverse=True)
+                after, to = np.unique(own.words[own.after[part]], return_inverse=True)
+                yield asked(share, row, before, after, np.stack([at, to]).astype(np.uint32), own.guests[part])
+
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in _rows_of(batch)):
+            own = Slice(row, shares, frequent)
+            for share, part in own.word_share:
+                yield asked(share, row, own.words[part], np.empty(0), np.empty(0), own.counts[part])
+
+    def asked(share: int, row: dict, *columns: np.ndarray) -> pa.RecordBatch:
+        values = [pa.array([share], pa.int32()), pa.array([row["slice"].as_py()]), *[pa.array([pack(c)]) for c in columns]]
+        return pa.record_batch(values, ["share", "slice", "before", "after", "pairs", "guests"])
+
+    followers = slices.mapInArrow(ask, ASKED).groupBy("share").applyInArrow(seat_followers(shares, frequent), ANSWERS)
+    followers = stage(followers, "seated-followers")
+    none = F.lit(None).cast("binary")
+    tables = followers.where(f"slice is null and share != {ROOMS_OF_FREQUENT}").select("share", "slice", F.col("seen").alias("before"), none, none, F.col("other").alias("guests"))
+    words = stage(slices.mapInArrow(ask_words, ASKED).union(tables).groupBy("share").applyInArrow(seat_words(shares), ANSWERS), "seated-words")
+    guests, held, tokens, kinds = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("guests", "tables", "tokens", "kinds")]).first()
+
+    rooms = defaultdict(float)
+    for row in followers.where(f"share = {ROOMS_OF_FREQUENT}").select("seen", "other").toArrow().to_batches():
+        for seen, other in zip(*row.columns):
+            for word, n in zip(unpack(seen, np.uint64).tolist(), unpack(other, np.float64).tolist()):
+                rooms[word] += n
+
+    def add(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        row = next(_rows_of(texts))
+        own, told = Slice(row, shares, frequent), {(a["pairs"].as_py(), a["share"].as_py()): a for a in _rows_of(answers)}
+        learned, seen_words, left = (np.zeros(len(own.words)) for _ in range(3))
+        for share, part in own.word_share:
+            learned[part], seen_words[part] = unpack(told[False, share]["seen"], np.int64), unpack(told[False, share]["other"], np.float32)
+        seen = np.zeros(len(own.before))
+        for share, part in own.pair_share:
+            seen[part] = unpack(told[True, share]["seen"], np.float32)
+            _, first = np.unique(own.words[own.before[part]], return_index=True)
+            left[own.before[part][first]] = unpack(told[True, share]["other"], np.float32)
+        for at in np.flatnonzero(np.isin(own.words, frequent)):
+            left[at] = rooms[int(own.words[at])]
+        chance = (seen_words + (WORD_STRENGTH + held) / (kinds + 1)) / (WORD_STRENGTH + guests)
+        chance = (seen + (CONTEXT_STRENGTH + left[own.before]) * chance[own.after]) / (CONTEXT_STRENGTH + learned[own.before])
+        base = np.log10((learned + 1) / (tokens + kinds + 1))
+        starts = np.cumsum(own.sizes) - own.sizes
+        sums = [np.add.reduceat(v, starts) for v in ((learned > 0).astype(np.int64)[own.tokens], base[own.tokens], np.log10(chance)[own.place])]
+        return pa.table([row["keys"].values, own.sizes, *sums], ["key", "n_tokens", "n_known", "base_score", "score"])
+
+    answers = followers.withColumn("pairs", F.lit(True)).union(words.withColumn("pairs", F.lit(False))).where("slice is not null")
     kind = dict(docs.dtypes)[key]
-    scored = texts.groupBy("slice").cogroup(own.groupBy("part")).applyInArrow(add, f"key {kind}, n_tokens long, n_known long, base_score double, score double")
-    return scored.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    found = slices.groupBy("slice").cogroup(answers.select("slice", "share", "pairs", "seen", "other").groupBy("slice"))
+    scored = found.applyInArrow(add, f"key {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
