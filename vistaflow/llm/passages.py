@@ -38,7 +38,7 @@ AROUND = PLACES - 1 + WINDOW
 
 #: Bytes of documents in a block, texts that are sorted together, and the number of occurrences
 #: from which an anchor's windows are dealt out one by one.
-BLOCK_BYTES, TEXTS, FREQUENT = 8 << 20, 100_000, 250_000
+BLOCK_BYTES, TEXTS, FREQUENT = 4 << 20, 50_000, 250_000
 
 ANCHORS = "key long, block int, times long"
 TEXT_ROWS = "share long, block int, doc_id long, anchor long, first long, last long, around binary"
