@@ -154,17 +154,21 @@ def _cut(number: int, shares: int, docs: pa.Table, wanted: pa.Table) -> Iterator
     keys, anchors, firsts, lasts = block.anchors()
     order = np.argsort(keys, kind="stable")
     order = order[np.isin(keys[order], wanted["key"].to_numpy())]
+    again = np.diff(keys[order]) == 0
+    several = np.append(again, False) | np.append(False, again)[: len(order)]
     frequent = wanted.filter(wanted["frequent"])["key"].to_numpy()
     known = [(np.empty(0, np.int64),) * 2]
-    for part in np.split(order, range(TEXTS, len(order), TEXTS)):
+    for part in (p for some in (order[several], order[~several]) for p in np.split(some, range(TEXTS, len(some), TEXTS))):
         key, anchor, first, last = keys[part], anchors[part], firsts[part], lasts[part]
-        column = PLACES - 1 - anchor
-        seen = repeated(block.around(anchor), first + column, last + column, np.argsort(np.argsort(anchor)))
-        row, start, end = _runs(seen)
-        known.append((start - column[row], end - column[row]))
+        left = np.arange(len(part))
+        if len(key) > 1 and key[0] == key[1]:  # others stand once in this block
+            column = PLACES - 1 - anchor
+            seen = repeated(block.around(anchor), first + column, last + column, np.argsort(np.argsort(anchor)))
+            row, start, end = _runs(seen)
+            known.append((start - column[row], end - column[row]))
+            left = np.flatnonzero(seen.sum(axis=1) <= last - first)
 
         # The windows of frequent anchors go one by one, dealt out by all their bytes.
-        left = np.flatnonzero(seen.sum(axis=1) <= last - first)
         single = np.isin(key[left], frequent)
         sizes = np.where(single, (last - first)[left] + 1, 1)
         row, single = np.repeat(left, sizes), np.repeat(single, sizes)
