@@ -169,7 +169,7 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", min_share: fl
                 found += best(start + least, start + least + n * MAX_GAP, words, keys)
                 least += len(words)
             # Adding up in another order may give a little more than the whole.
-            return F.least(found / whole, F.lit(1.0))
+            return F.round(found / whole, 9)
 
         places = F.filter(starts(wording, key_word(wording, held)), lambda s: all_stand(s, wording, held))
         return F.filter(
