@@ -213,6 +213,23 @@ def test_near_vectors_equal_brute_force(vectors, monkeypatch):
     assert [found[k].component_id for k in keys] == group.tolist() and len(found) == vectors.count()
 
 
+def test_clustered_vectors_visit_few_cells():
+    pick = np.random.default_rng(3)
+    visits = {}
+    for clusters in (20, 100):
+        centres = pick.normal(size=(clusters, 32))
+        x = np.repeat(centres, 30, axis=0) + pick.normal(size=(clusters * 30, 32)) * 0.15
+        x /= np.linalg.norm(x, axis=1)[:, None]
+        heads = x[::30]
+        apart = deduplication.distances(x, heads)
+        cell = apart.argmin(1)
+        near = deduplication.cells_in_reach(apart, cell, deduplication.distances(heads, heads), math.sqrt(0.2))
+        a, b = np.nonzero(x @ x.T >= 0.9)
+        assert len(a) > len(x) and near[a, cell[b]].all()
+        visits[clusters] = near.sum(1).mean()
+    assert visits[100] < 2 and visits[20] < 2
+
+
 def test_top_k_equals_brute_force(vectors, monkeypatch):
     monkeypatch.setattr(nearest, "TILE_ROWS", 64)
     found = {}

@@ -7,7 +7,8 @@ nothing but linked pairs, which are counted without looking. All other pairs of
 opened, down to vectors that are compared one by one.
 
 The top of the tree spreads the work: every vector goes to the nearest of a few centres, large
-cells are cut into blocks, and each pair of blocks that may hold links is one task's work.
+cells are cut into blocks, and each pair of blocks that may hold links is one task's work. A
+vector joins only the pairs with cells whose border it is close enough to.
 Equal vectors are one vector with a number of copies.
 """
 
@@ -104,6 +105,18 @@ def linked_pairs(x: np.ndarray, pairs: list[tuple[Node, Node]], min_cosine: floa
                 yield a.rows[i + at], b.rows[j], False
 
 
+def cells_in_reach(apart: np.ndarray, cell: np.ndarray, between: np.ndarray, reach: float) -> np.ndarray:
+    """For each vector, which cells may hold vectors within ``reach`` of it.
+
+    ``apart`` has its distance to every centre, ``cell`` its nearest centre, ``between`` the
+    distances of the centres. The vectors of another cell lie beyond the plane halfway between the
+    two centres, so a vector further than ``reach`` from that plane has no link across it.
+    """
+    squares = apart**2
+    own = squares[np.arange(len(cell)), cell]
+    return squares - own[:, None] <= 2 * between[cell] * (reach + SLACK) + SLACK
+
+
 def link_block(ids: np.ndarray, copies: np.ndarray, x: np.ndarray, first: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Number of links of each row, and the smallest row it is connected to.
 
@@ -146,24 +159,30 @@ def group_near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embe
         return named.select(F.col("key").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"))
     centres = sampled(same, "node", "vector", min(MAX_CENTRES, ceil(n / BLOCK_ROWS)))
     centres /= np.linalg.norm(centres, axis=1)[:, None]
+    reach, between = sqrt(2 - 2 * min_cosine), distances(centres, centres)
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = matrix(batch.column(1))
             apart = distances(x / np.linalg.norm(x, axis=1)[:, None], centres)
             cell = apart.argmin(1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell, pa.int32()), pa.array(apart[np.arange(len(x)), cell])], names=["node", "vector", "copies", "cell", "apart"])
+            near = cells_in_reach(apart, cell, between, reach)
+            ends = np.append(0, near.sum(1).cumsum()).astype(np.int32)
+            others = pa.ListArray.from_arrays(ends, near.nonzero()[1].astype(np.int32))
+            columns = [*batch.columns, pa.array(cell, pa.int32()), pa.array(apart[np.arange(len(x)), cell]), others]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "vector", "copies", "cell", "apart", "others"])
 
     kind = dict(same.dtypes)["vector"]
-    cells = stage(same.select("node", "vector", "copies").mapInArrow(nearest, f"node long, vector {kind}, copies long, cell int, apart double"), "vector-cells")
+    schema = f"node long, vector {kind}, copies long, cell int, apart double, others array<int>"
+    cells = stage(same.select("node", "vector", "copies").mapInArrow(nearest, schema), "vector-cells")
     sizes = {c: (r, ceil(k / BLOCK_ROWS)) for c, r, k in cells.groupBy("cell").agg(F.max("apart"), F.count("*")).collect()}
-    reach, between = sqrt(2 - 2 * min_cosine), distances(centres, centres)
     # Cells that may hold links of each other: at most MAX_CENTRES squared, however many rows.
     pairs = [(a, sizes[a][1], b, sizes[b][1]) for a in sizes for b in sizes if between[a, b] - sizes[a][0] - sizes[b][0] <= reach + SLACK]
     pairs = rows.sparkSession.createDataFrame(pairs, "cell int, parts int, other_cell int, other_parts int")
     # A block is a part of a cell; a task's work is named by two blocks, the smaller first.
     block = "struct<cell:int,part:int>"
-    dealt = cells.join(F.broadcast(pairs), "cell").withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
+    dealt = cells.withColumn("other_cell", F.explode("others")).join(F.broadcast(pairs), ["cell", "other_cell"])
+    dealt = dealt.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
     dealt = dealt.withColumn("own", F.struct("cell", F.pmod("node", F.col("parts"))).cast(block)).withColumn("other", F.struct("other_cell", "other_part").cast(block))
     dealt = dealt.select(
         F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), (F.col("own") <= F.col("other")).alias("first"), "node", "copies", "vector"
