@@ -181,6 +181,17 @@ def test_quality_agrees_with_labels_it_never_saw(spark, sf001):
     assert kept[1] > 0.95 and kept[0] < 0.1
 
 
+def test_quality_model_is_trained_in_a_task(docs):
+    texts = docs.select(F.xxhash64("text").alias("content"), F.lit("0").alias("votes"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.distinct().withColumn("votes", F.when(F.length("text") % 2 == 0, "0").otherwise("1"))
+    chances = {"0": 0.9, "1": 0.2}
+    rows = texts.orderBy("content").collect()
+    expected = quality.train([quality.features(r.text) for r in rows], [chances[r.votes] for r in rows])
+    hashed = texts.select("content", "votes", quality.hashed("text").alias("features"))
+    assert np.allclose(quality.fit(hashed, chances), expected) and expected.any()
+    assert not quality.fit(hashed.limit(0), chances).any()
+
+
 VECTORS = "vec_id long, embedding array<float>"
 
 

@@ -3,8 +3,8 @@
 Simple heuristics vote against texts that look like junk, each by one trait. They overlap and
 err at unknown rates. Expectation-maximisation over the votes of all documents estimates how
 accurate each one is, and with that how likely every combination of votes is to mean a good
-text. These posteriors label a bounded sample, on which a linear model over hashed words and
-word shapes is trained. The model then scores every text.
+text. These posteriors label a bounded sample, on which one task trains a linear model over
+hashed words and word shapes. The model then scores every text.
 
 Votes are added up by combination, of which there are at most 2 to the number of heuristics,
 so that the estimation sees all documents and holds a small table.
@@ -15,13 +15,14 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from vistaflow.llm.tables import free_name, stage
 from vistaflow.plans.tables import table
@@ -114,10 +115,12 @@ def features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(counts, np.int64, len(counts)), values / max(np.linalg.norm(values), 1e-9)
 
 
-def train(texts: list[str], goods: list[float]) -> np.ndarray:
-    """Weights of a logistic model (the last is the bias), by stochastic gradient descent."""
+def train(rows: list[tuple[np.ndarray, np.ndarray]], goods: list[float]) -> np.ndarray:
+    """Weights of a logistic model (the last is the bias), by stochastic gradient descent.
+
+    ``rows`` are the :func:`features` of the texts, ``goods`` their chances of being good.
+    """
     weights = np.zeros(PLACES + 1)
-    rows = [features(t) for t in texts]
     order = np.random.default_rng(0)
     for turn in range(PASSES):
         rate = 2.0 / (1 + turn)
@@ -129,11 +132,37 @@ def train(texts: list[str], goods: list[float]) -> np.ndarray:
     return weights
 
 
+@F.arrow_udf(StructType().add("places", ArrayType(IntegerType())).add("values", ArrayType(DoubleType())))
+def hashed(texts: pa.Array) -> pa.Array:
+    """The :func:`features` of each text."""
+    rows = [features(t.as_py()) for t in texts]
+    places = pa.array([p.astype(np.int32) for p, _ in rows], pa.list_(pa.int32()))
+    return pa.StructArray.from_arrays([places, pa.array([v for _, v in rows], pa.list_(pa.float64()))], ["places", "values"])
+
+
+def fit(texts: DataFrame, chances: dict[str, float]) -> np.ndarray:
+    """Train on a bounded table ``content, votes, features`` with one row per text, in one task.
+
+    Only the weights come to the driver.
+    """
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, goods = [], []
+        for batch in batches:
+            places, values = batch["features"].field("places"), batch["features"].field("values")
+            rows += [(p.values.to_numpy().astype(np.int64), v.values.to_numpy()) for p, v in zip(places, values)]
+            goods += [chances[v] for v in batch["votes"].to_pylist()]
+        yield pa.record_batch([pa.array([train(rows, goods)], pa.list_(pa.float64()))], ["weights"])
+
+    found = texts.repartition(1).sortWithinPartitions("content").mapInArrow(trained, "weights array<double>").first()
+    return np.array(found.weights) if found else np.zeros(PLACES + 1)
+
+
 def with_quality(docs: DataFrame, text: str = "text", score: str = "quality", sample: int = SAMPLE) -> DataFrame:
     """Add the column ``score``: the chance that the text is good, from 0 to 1.
 
     Null texts count as empty, and texts without words score 0. Repeated texts count as often
-    as they are there. No labels are used. The votes of all documents are counted; the linear
+    as they are there. No labels are used. A column named ``score`` is replaced. The votes of all documents are counted; the linear
     model is trained on at most ``sample`` of them.
     """
     raw = F.coalesce(F.col(f"`{text}`"), F.lit(""))
@@ -146,8 +175,8 @@ def with_quality(docs: DataFrame, text: str = "text", score: str = "quality", sa
     chances = posteriors({v: n for v, n in cast.groupBy("votes").count().collect()})
     chosen = cast.distinct().orderBy("content").limit(sample)
     sampled = docs.select(raw.alias("text")).join(F.broadcast(chosen), F.xxhash64("text") == F.col("content"))
-    rows = sampled.groupBy("content").agg(F.first("text").alias("text"), F.first("votes").alias("votes")).orderBy("content").collect()
-    weights = docs.sparkSession.sparkContext.broadcast(train([r.text for r in rows], [chances[r.votes] for r in rows]))
+    sampled = sampled.select("content", "votes", hashed("text").alias("features")).dropDuplicates(["content"])
+    weights = docs.sparkSession.sparkContext.broadcast(fit(sampled, chances))
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
