@@ -154,14 +154,9 @@ def start_feature_extraction(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         images = scan_images(batch, glob, uri_encoded=True)
-        rows = img.embed(images, model).drop("content").persist()
-        rows.filter(F.col("features").isNotNull()).select("image_path", "label", "features").write.mode(
-            "overwrite"
-        ).parquet(_batch_folder(output, batch_id))
-        rows.filter(F.col("features").isNull()).select(
-            "image_path", F.col("embed_error").alias("error")
-        ).write.mode("overwrite").parquet(_batch_folder(report, batch_id))
-        rows.unpersist()
+        rows = img.embed(img.dealt_out(images, "image_path"), model).filter(F.col("features").isNotNull())
+        rows.select("image_path", "label", "features").write.mode("overwrite").parquet(_batch_folder(output, batch_id))
+        img.undecodable(images, "image_path").write.mode("overwrite").parquet(_batch_folder(report, batch_id))
 
     writer = listing.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now).start()
