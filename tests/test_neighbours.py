@@ -1,6 +1,9 @@
 """Nearest neighbours against comparing all pairs."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vistaflow.operators import neighbours
@@ -35,3 +38,12 @@ def test_nearest_without_rows(spark):
     some = spark.createDataFrame([("a", [1.0])], SCHEMA)
     assert neighbours.nearest(some, some.limit(0), kept).count() == 0
     assert neighbours.nearest(some.limit(0), some, kept).count() == 0
+
+
+def test_equal_points_take_little_memory():
+    queries, points = (pa.table({"id": [f"{i:05d}" for i in range(n)], "vector": [[1.0] * 50] * n}) for n in (256, 4096))
+    tracemalloc.start()
+    found = neighbours._compare(queries, points)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(found["match"].to_pylist()) == {"00000"} and peak < 300e6

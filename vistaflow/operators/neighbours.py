@@ -9,6 +9,8 @@ nearer point are searched as well.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +36,16 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+#: Pairs whose exact distance is taken at a time, and vectors compared with the pivots at a time.
+PAIRS, PART = 1 << 16, 1024
+
+
+def _exact(a: np.ndarray, b: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Distances of the pairs ``a[row], b[column]``; equal points can make very many of them."""
+    parts = [slice(i, i + PAIRS) for i in range(0, len(row), PAIRS)]
+    return np.concatenate([np.sqrt(((a[row[p]] - b[column[p]]) ** 2).sum(1)) for p in parts])
+
+
 def _compare(queries: pa.Table, points: pa.Table) -> pa.Table:
     """The nearest point of one tile for each query of one block; of equally near ones the smallest id."""
     if not len(queries) or not len(points):
@@ -47,7 +59,7 @@ def _compare(queries: pa.Table, points: pa.Table) -> pa.Table:
         rough = _distances(part, b)
         # The rough distances only choose which points are measured exactly.
         row, column = np.nonzero(rough <= rough.min(axis=1, keepdims=True) + slack)
-        exact = np.sqrt(((part[row] - b[column]) ** 2).sum(1))
+        exact = _exact(part, b, row, column)
         order = np.lexsort((column, exact, row))
         first = order[np.searchsorted(row[order], np.arange(len(part)))]
         best.append(column[first])
@@ -87,10 +99,11 @@ def nearest(queries: DataFrame, points: DataFrame, kept) -> DataFrame:
         return queries.sparkSession.createDataFrame([], MATCHED)
     pivots = np.unique(np.array([r.vector for r in chosen], float), axis=0)
 
-    def place(vectors: pa.Array) -> pa.Array:
-        away = _distances(_matrix(vectors), pivots)
-        cell = away.argmin(axis=1)
-        return pa.StructArray.from_arrays([pa.array(cell.astype(np.int32)), pa.array(away[np.arange(len(cell)), cell])], ["cell", "away"])
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in (batch.slice(i, PART) for batch in batches for i in range(0, len(batch), PART)):
+            away = _distances(_matrix(vectors), pivots)
+            cell = away.argmin(axis=1)
+            yield pa.StructArray.from_arrays([pa.array(cell.astype(np.int32)), pa.array(away[np.arange(len(cell)), cell])], ["cell", "away"])
 
     placed = F.arrow_udf(place, "struct<cell: int, away: double>").asNondeterministic()
     points = kept(points.select("id", "vector", placed("vector").alias("at")).select("id", "vector", "at.*"), "neighbour-points")
@@ -104,15 +117,16 @@ def nearest(queries: DataFrame, points: DataFrame, kept) -> DataFrame:
 
     largest = np.sqrt((pivots * pivots).sum(1).max())
 
-    def others(vectors: pa.Array, found: pa.Array) -> pa.Array:
-        away = _distances(_matrix(vectors), pivots)
-        cell = away.argmin(axis=1)
-        least = np.maximum(away - reach, (away - away.min(axis=1, keepdims=True)) / 2)
-        wanted = least <= found.to_numpy(zero_copy_only=False)[:, None] + ROUNDING * (1 + largest + away)
-        wanted[np.arange(len(cell)), cell] = False
-        row, column = np.nonzero(wanted & np.isfinite(reach))
-        ends = np.searchsorted(row, np.arange(len(cell) + 1))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(column, pa.int32()))
+    def others(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for vectors, found in ([c.slice(i, PART) for c in batch] for batch in batches for i in range(0, len(batch[0]), PART)):
+            away = _distances(_matrix(vectors), pivots)
+            cell = away.argmin(axis=1)
+            least = np.maximum(away - reach, (away - away.min(axis=1, keepdims=True)) / 2)
+            wanted = least <= found.to_numpy(zero_copy_only=False)[:, None] + ROUNDING * (1 + largest + away)
+            wanted[np.arange(len(cell)), cell] = False
+            row, column = np.nonzero(wanted & np.isfinite(reach))
+            ends = np.searchsorted(row, np.arange(len(cell) + 1))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(column, pa.int32()))
 
     wanted = F.arrow_udf(others, "array<int>")("vector", "best.distance")
     more = queries.join(first, "id").select("id", "vector", F.explode(wanted).alias("cell"))
