@@ -9,9 +9,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from vistaflow.functions.paths import escape_glob
 from vistaflow.operators import archives as arc
 from vistaflow.plans import archives as jobs
 from vistaflow.plans import catalog
+from vistaflow.sources.listing import list_files
 
 from .oracle import duck
 
@@ -194,3 +196,16 @@ def test_archive_with_over_two_gibibytes_of_members(spark, scratch, monkeypatch)
     found = arc.expand_stored_archive(spark, f"{scratch}/large.zip").select(F.length("content").alias("n"), F.spark_partition_id().alias("task"))
     tasks = found.groupBy("task").agg(F.sum("n").alias("n")).collect()
     assert sum(r.n for r in tasks) == 34 * size > 2 << 30 and len(tasks) > 1
+
+
+def test_listed_folder_equals_the_binary_file_source(spark, scratch):
+    base = f"{scratch}/listed [1]"
+    for name, size in (("Training/a b%/x,1.png", 3), ("Training/a b%/.hidden", 3), ("Training/a b%/empty.png", 0), ("Test/ü/é.jpg", 2), ("Test/ü/deep/er.jpg", 2), ("Test/flat.jpg", 4), ("top.jpg", 1)):
+        os.makedirs(os.path.dirname(f"{base}/{name}"), exist_ok=True)
+        with open(f"{base}/{name}", "wb") as file:
+            file.write(bytes(size))
+    expected = list_files(spark, f"{escape_glob(base)}/*/*").select(F.substring_index("path", "/", -3).alias("place"), "length")
+    found = jobs._files_below(spark, base)
+    assert found.inputFiles() == []  # no file list in the driver
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    assert jobs._files_below(spark, f"{base}/missing").count() == 0

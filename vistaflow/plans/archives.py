@@ -5,17 +5,16 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CORPUS_ROOT, SPLITS
 from ..functions.archives import OK
-from ..functions.paths import escape_glob, parent_name
+from ..functions.paths import parent_name
 from ..operators import archives as arc
 from ..operators import catalog as cat
-from ..sources.files import write_files
-from ..sources.listing import LOCAL_SCHEME, discover_images, list_files
+from ..sources.files import list_folders, write_files
+from ..sources.listing import LOCAL_SCHEME, discover_images, readable
 from ..sources.sinks import check_disjoint, write_parquet
 from .tables import new_output_dir, table
 
@@ -63,13 +62,14 @@ def corpus_class_counts_with_archives(spark: SparkSession, tables_dir: str, root
 
 
 def _files_below(spark: SparkSession, folder: str) -> DataFrame:
-    """``place, length`` of the files in the class folders of ``folder``, which may be empty."""
-    try:
-        files = list_files(spark, f"{escape_glob(folder)}/*/*").select("path", "length")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        files = spark.createDataFrame([], "path string, length long")
+    """``place, length`` of the files in the class folders of ``folder``, which may be empty.
+
+    These are the files that Spark's binary-file source finds for the glob ``folder/*/*``."""
+    splits = list_folders(spark.createDataFrame([(folder,)], "path string")).where("length is null")
+    classes = list_folders(splits)
+    # Few folders hold very many files, so each core lists some of them.
+    dealt = classes.where("length is null").repartition(spark.sparkContext.defaultParallelism, "path")
+    files = classes.union(list_folders(dealt)).where(readable(F.col("path"), F.col("length")))
     return files.select(F.substring_index("path", "/", -3).alias("place"), "length")
 
 
