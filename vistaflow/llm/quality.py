@@ -107,10 +107,13 @@ def _places(word: str) -> tuple[int, int]:
 def features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words and word shapes of a text with their weights, of length 1 together."""
     words = WORD.findall(text)
-    counts: Counter[int] = Counter({zlib.crc32(b"repeated") % PLACES: sum(map(str.__eq__, words, words[1:]))})
+    # A plain dict, as a Counter calls a method for every place that it does not hold yet.
+    counts = {zlib.crc32(b"repeated") % PLACES: sum(map(str.__eq__, words, words[1:]))}
+    held = counts.get
     for word, n in Counter(words).items():
-        for place in _places(word):
-            counts[place] += n
+        place, shape = _places(word)
+        counts[place] = held(place, 0) + n
+        counts[shape] = held(shape, 0) + n
     values = np.sqrt(np.fromiter(counts.values(), float, len(counts)))
     return np.fromiter(counts, np.int64, len(counts)), values / max(np.linalg.norm(values), 1e-9)
 
