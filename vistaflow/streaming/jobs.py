@@ -21,6 +21,8 @@ Exactly-once output:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,6 +65,24 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
+def _start_counts(counts: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a running aggregation whose state has at most one part for each core.
+
+    The state is small: a row per class, and per rejected member. In as many parts as a large
+    shuffle needs, each micro-batch would mostly load and save nearly empty ones. A restarted job
+    keeps the parts of its checkpoint.
+    """
+    spark, key = counts.sparkSession, "spark.sql.shuffle.partitions"
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    before = spark.conf.get(key)
+    # A query takes the settings of its session as they are when it starts.
+    spark.conf.set(key, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        return _trigger(writer, available_now).start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_image_index(
     listing: DataFrame, output: str, checkpoint: str, glob: str = f"{R}/*/*", available_now: bool = True
 ) -> StreamingQuery:
@@ -82,8 +102,7 @@ def start_class_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _trigger(writer, available_now).start()
+    return _start_counts(counts, publish, checkpoint, available_now)
 
 
 def start_class_counts_with_archives(
@@ -114,8 +133,7 @@ def start_class_counts_with_archives(
         replace_table(rows.where("status is not null").select("archive_path", "member_path", "status"), report)
         rows.unpersist()
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _trigger(writer, available_now).start()
+    return _start_counts(counts, publish, checkpoint, available_now)
 
 
 def _batch_folder(base: str, batch_id: int) -> str:
